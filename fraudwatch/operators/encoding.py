@@ -96,7 +96,7 @@ def one_hot_columns(levels: list[str], source: str = "category") -> dict[str, Co
 
 def one_hot_fixed(levels: list[str], source: str = "category") -> dict[str, Column]:
     """The standard 13 category indicators, each 1 only for a level the fitted vocabulary holds."""
-    fitted = set(levels[1:]) if levels and levels[0] == CATEGORY_LEVELS[0] else set(levels) - {CATEGORY_LEVELS[0]}
+    fitted = set(sorted(levels)[1:])
     out = {}
     for lvl in CATEGORY_LEVELS[1:]:
         hit = F.col(source).eqNullSafe(F.lit(lvl)) if lvl in fitted else F.lit(False)

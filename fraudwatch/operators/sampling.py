@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fraudwatch.schema import DEFAULT_SEED, LABEL
+from fraudwatch.session import shared_dir
 
 KEY = ["source", "row_id"]
 
@@ -49,7 +50,12 @@ def exclusive_prefix(
     local = ranged.withColumns(
         {f"_in_{k}": F.coalesce(F.sum(f"_v_{k}").over(before), F.lit(0)) for k in names}
     )
-    totals = ranged.groupBy("_pid").agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in names])
+    # Partition ids must agree between the running sums and the partition totals.
+    # Two lazy branches could each re-plan (and coalesce) the range shuffle on
+    # their own, so the ranked rows are checkpointed once into the shared folder.
+    shared_dir(df.sparkSession)
+    local = local.checkpoint(eager=True)
+    totals = local.groupBy("_pid").agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in names])
     # One row per partition: this window is as small as the partition count.
     earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

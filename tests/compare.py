@@ -50,8 +50,22 @@ def normalise(rows) -> list[tuple]:
     return sorted(tuple(_norm(v) for v in r) for r in rows)
 
 
+def _close(x, y) -> bool:
+    if x[0] != y[0]:
+        return False
+    if x[0] == 2:
+        return math.isclose(x[1], y[1], rel_tol=1e-9, abs_tol=1e-9) or abs(x[1] - y[1]) <= 1.5e-6
+    if x[0] == 5:
+        return len(x[1]) == len(y[1]) and all(_close(a, b) for a, b in zip(x[1], y[1]))
+    return x == y
+
+
 def diff_rows(spark_df, sf_dir: str, sql: str, ordered: bool = False) -> str | None:
-    """None when equal; otherwise a short description of the first difference."""
+    """None when equal; otherwise a short description of the first difference.
+
+    Rows are sorted on values rounded to six places, then compared with a
+    tolerance, so that summation order cannot make equal results differ.
+    """
     names, expected = duckdb_rows(sf_dir, sql)
     got_rows = [tuple(r) for r in spark_df.collect()]
     if list(spark_df.columns) != names:
@@ -64,6 +78,6 @@ def diff_rows(spark_df, sf_dir: str, sql: str, ordered: bool = False) -> str | N
     if len(a) != len(b):
         return f"row count {len(a)} vs {len(b)}"
     for x, y in zip(a, b):
-        if x != y:
+        if len(x) != len(y) or not all(_close(p, q) for p, q in zip(x, y)):
             return f"first difference: {x} vs {y}"
     return None
