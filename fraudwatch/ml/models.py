@@ -45,14 +45,28 @@ def random_forest(seed: int = DEFAULT_SEED) -> RandomForestClassifier:
 
 
 def logistic_regression(n_rows: int) -> LogisticRegression:
-    """Unscaled inputs with an L2 penalty of strength 1/n."""
+    """Logistic regression on the unscaled features with an L2 penalty of strength 1/n.
+
+    No scaling stage precedes it; the optimiser works on internally
+    standardised coordinates (MLlib's default), which converges in far fewer
+    iterations on features of very different magnitudes, and reports
+    coefficients for the unscaled inputs.
+    """
     return LogisticRegression(featuresCol="features", labelCol=LABEL, regParam=1.0 / max(n_rows, 1),
-                              elasticNetParam=0.0, standardization=False, maxIter=100)
+                              elasticNetParam=0.0, standardization=True, maxIter=100)
+
+
+CLASS_WEIGHT = "class_weight"
 
 
 def linear_svm() -> LinearSVC:
-    """A linear support-vector machine; it yields a margin, not a probability."""
-    return LinearSVC(featuresCol="features", labelCol=LABEL, maxIter=100, regParam=0.0)
+    """A linear support-vector machine with class-balanced weights; it yields a margin, not a probability.
+
+    With fraud under one percent of the rows, an unweighted hinge loss is
+    minimised by a nearly constant margin; weighting each class by n / (2 n_class)
+    makes both classes count equally.
+    """
+    return LinearSVC(featuresCol="features", labelCol=LABEL, maxIter=100, regParam=0.0, weightCol=CLASS_WEIGHT)
 
 
 def fraud_pipeline(classifier, as_of: str = DEFAULT_AS_OF) -> Pipeline:
@@ -92,3 +106,12 @@ def feature_importances(model: PipelineModel) -> list[tuple[str, float]]:
     vec = classifier_of(model).featureImportances.toArray()
     total = float(vec.sum())
     return [(name, (float(v) / total) if total > 0 else 0.0) for name, v in zip(FEATURE_COLUMNS, vec)]
+
+
+def score_vectors(model, rows: DataFrame) -> DataFrame:
+    """Rows of assembled vectors scored by a bare classifier model: adds probability and prediction."""
+    out = model.transform(rows)
+    p = vector_to_array("probability")[1]
+    return out.withColumn("fraud_probability", p).withColumn(
+        "fraud_prediction", (F.col("fraud_probability") >= 0.5).cast("int")
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -18,6 +19,7 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -42,8 +44,9 @@ def build_session(
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent and Spark runs in local mode, a fresh folder is
-    made and registered, so tests and single-machine runs work. On a cluster the
+    When the setting is absent and Spark runs in local mode, a fixed folder in
+    the machine's temporary directory is used and registered, so single-machine
+    runs work and reuse each other's stored training runs. On a cluster the
     setting must be given: a machine-local folder would not survive the loss of
     an executor.
     """
@@ -55,7 +58,8 @@ def shared_dir(spark: SparkSession) -> str:
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
             )
-        path = tempfile.mkdtemp(prefix="fraudwatch-")
+        path = os.path.join(tempfile.gettempdir(), "fraudwatch-shared")
+        os.makedirs(path, exist_ok=True)
         spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
