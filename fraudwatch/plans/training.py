@@ -251,7 +251,7 @@ def _setting_classifier(s: dict):
     )
 
 
-def search_settings(spark: SparkSession, root: str, grid: DataFrame, parallelism: int = 8) -> DataFrame:
+def search_settings(spark: SparkSession, root: str, grid: DataFrame, parallelism: int = 16) -> DataFrame:
     """Mean fraud-class F1 over three folds for every setting of ``grid``; the best is flagged.
 
     The grid holds one row per setting (setting_id, max_depth, learning_rate,
@@ -305,7 +305,7 @@ def holdout_metrics(model: PipelineModel, test: DataFrame) -> dict:
 
 
 def train_and_evaluate(spark: SparkSession, root: str, grid: DataFrame | None = None,
-                       out_dir: str | None = None, parallelism: int = 8) -> DataFrame:
+                       out_dir: str | None = None, parallelism: int = 16) -> DataFrame:
     """The full training run, written under ``out_dir``.
 
     Splits the feature rows, cross-validates the default model (``folds`` and
