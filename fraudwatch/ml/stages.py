@@ -117,22 +117,26 @@ class _EncoderModelReader(DefaultParamsReader):
 class _FillerParams(Params):
     inputCols = Param(Params._dummy(), "inputCols", "feature columns to fill", TypeConverters.toListString)
     fillValues = Param(Params._dummy(), "fillValues", "fitted value per column", TypeConverters.toListFloat)
+    rateFromLabel = Param(Params._dummy(), "rateFromLabel",
+                          "fill rate features with the training fraud rate instead of their own mean",
+                          TypeConverters.toBoolean)
 
     def __init__(self):
         super().__init__()
-        self._setDefault(inputCols=list(FEATURE_COLUMNS), fillValues=[])
+        self._setDefault(inputCols=list(FEATURE_COLUMNS), fillValues=[], rateFromLabel=True)
 
 
 class MissingValueFiller(Estimator, _FillerParams, DefaultParamsReadable, DefaultParamsWritable):
     """Fits fill values: training means, and the training fraud rate for rate features."""
 
     @keyword_only
-    def __init__(self, *, inputCols: list[str] | None = None):
+    def __init__(self, *, inputCols: list[str] | None = None, rateFromLabel: bool | None = None):
         super().__init__()
         self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
 
     def _fit(self, dataset: DataFrame) -> "MissingValueFillerModel":
         cols = self.getOrDefault("inputCols")
+        from_label = self.getOrDefault("rateFromLabel")
         aggs = [F.avg(F.col(LABEL).cast("double")).alias("_label_mean")]
         for i, c in enumerate(cols):
             x = F.col(c).cast("double")
@@ -143,7 +147,8 @@ class MissingValueFiller(Estimator, _FillerParams, DefaultParamsReadable, Defaul
         values = []
         for i, c in enumerate(cols):
             mean = row[f"_m{i}"]
-            values.append(float(label_mean if c in RATE_COLUMNS else (mean if mean is not None else 0.0)))
+            own = mean if mean is not None else 0.0
+            values.append(float(label_mean if (from_label and c in RATE_COLUMNS) else own))
         return MissingValueFillerModel(inputCols=cols, fillValues=values)
 
 

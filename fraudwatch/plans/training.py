@@ -27,7 +27,7 @@ from pyspark.sql.window import Window
 
 from fraudwatch.ml import models
 from fraudwatch.ml.stages import MissingValueFiller, TransactionEncoderModel
-from fraudwatch.operators import metrics, sampling
+from fraudwatch.operators import metrics, oversampling, sampling
 from fraudwatch.plans.features import KEY, encoded_features, feature_table, fit_encoder
 from fraudwatch.plans.preparation import cleaned_rows
 from fraudwatch.schema import DEFAULT_AS_OF, DEFAULT_SEED, FEATURE_COLUMNS, LABEL
@@ -340,3 +340,61 @@ def train_and_evaluate(spark: SparkSession, root: str, grid: DataFrame | None =
     )
     report.write.mode("overwrite").parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report")
+
+
+# ---------------------------------------------------------------- oversampling
+
+
+def _as_array(filled: DataFrame) -> DataFrame:
+    return filled.select(*KEY, LABEL, F.array(*[F.col(c).cast("double") for c in FEATURE_COLUMNS]).alias("features"))
+
+
+def _as_columns(arrays: DataFrame) -> DataFrame:
+    return arrays.select(*KEY, LABEL, *[F.col("features")[i].alias(c) for i, c in enumerate(FEATURE_COLUMNS)])
+
+
+def oversampled_train_rows(spark: SparkSession, root: str, approximate: bool = False,
+                           rate_from_label: bool = False) -> DataFrame:
+    """Train rows (filled with training means) plus synthetic fraud rows up to equal classes."""
+    prep = prepare(spark, root)
+    train = prep.part("train")
+    filler = MissingValueFiller(inputCols=list(FEATURE_COLUMNS), rateFromLabel=rate_from_label).fit(train)
+    return oversampling.smote(_as_array(filler.transform(train)), approximate=approximate)
+
+
+def smote_oversample(spark: SparkSession, root: str) -> DataFrame:
+    """Train rows kept as they are, plus synthetic fraud rows from exact nearest fraud neighbours."""
+    return oversampled_train_rows(spark, root).select("source", "row_id", "synthetic", LABEL, "features")
+
+
+def smote_oversample_approx(spark: SparkSession, root: str) -> DataFrame:
+    """As :func:`smote_oversample`, drawing neighbours from near (not always nearest) fraud rows."""
+    return oversampled_train_rows(spark, root, approximate=True).select(
+        "source", "row_id", "synthetic", LABEL, "features")
+
+
+def train_oversampled_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
+    """Default boosted trees fitted on SMOTE-balanced train rows; untouched test rows scored."""
+    from pyspark.ml.functions import array_to_vector
+
+    prep = prepare(spark, root)
+    train = prep.part("train")
+    filler = MissingValueFiller(inputCols=list(FEATURE_COLUMNS)).fit(train)
+    balanced = materialise(oversampling.smote(_as_array(filler.transform(train))))
+    n = balanced.count()
+    vectors = balanced.select(array_to_vector("features").alias("features"), LABEL)
+    model = models.boosted_trees().fit(sized(vectors, n))
+    fitted = PipelineModel(stages=[filler, assembler(), model])
+    with_encoder(prep.encoder, fitted).write().overwrite().save(
+        f"{run_dir(spark, 'train_oversampled_boosted_trees')}/model")
+    return models.score(fitted, prep.part("test"), [*KEY, LABEL])
+
+
+def _balance_columns(filled: DataFrame) -> DataFrame:
+    return _as_columns(oversampling.smote(_as_array(filled)).drop("synthetic"))
+
+
+def cross_validate_oversampled(spark: SparkSession, root: str) -> DataFrame:
+    """Cross-validation with each fitting set SMOTE-balanced; held-out folds untouched."""
+    return cross_validate(spark, root, oversample=_balance_columns).select(
+        "fold", "rows", "synthetic", "precision", "recall", "f1")
