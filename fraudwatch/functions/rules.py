@@ -95,6 +95,19 @@ def aberrant_flag(dob_text: str | Column = "dob", as_of: str = DEFAULT_AS_OF) ->
     return flag
 
 
+def keep_predicate(dob_date: Column, as_of: str = DEFAULT_AS_OF) -> Column:
+    """The cleaning rules as one filter condition.
+
+    Written as plain comparisons so the bounds reach the Parquet scan as pushed
+    filters; inside a filter a null comparison already drops the row, so no
+    explicit null handling is needed. NaN is excluded explicitly.
+    """
+    cond = (F.col("amt") > 0) & ~F.isnan("amt") & (dob_date > birth_cutoff(as_of, MAX_AGE_DAYS))
+    for c, bound in (("lat", LAT_BOUND), ("long", LONG_BOUND), ("merch_lat", LAT_BOUND), ("merch_long", LONG_BOUND)):
+        cond = cond & (F.col(c) >= -bound) & (F.col(c) <= bound) & ~F.isnan(c)
+    return cond
+
+
 def first_failed_rule(dob_date: Column, as_of: str = DEFAULT_AS_OF) -> Column:
     """Name of the first cleaning rule a row fails, or null when it passes all of them."""
     return (

@@ -28,16 +28,25 @@ def rename_to_local_names(df: DataFrame, names: dict[str, str] | None = None) ->
     return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
 
 
-def copy_groups(tagged: DataFrame) -> DataFrame:
+SOURCES = ("history", "holdout")
+
+
+def copy_groups(tagged: DataFrame, sources: tuple[str, ...] = SOURCES) -> DataFrame:
     """One row per group of rows equal in all 22 data columns.
 
     Keeps the data columns, ``copies`` (the group size) and the least
-    (source, row_id) of the group as the surviving copy.
+    (source, row_id) of the group as the surviving copy. The least key is
+    computed as one numeric minimum per source (sources in ascending order), so
+    the aggregation stays a hash aggregation with partial results on the map side.
     """
-    return tagged.groupBy(*DATA_COLUMNS).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min(F.struct("source", "row_id")).alias("_first"),
-    )
+    ordered = sorted(sources)
+    mins = [F.min(F.when(F.col("source") == F.lit(src), F.col("row_id"))).alias(f"_min{i}")
+            for i, src in enumerate(ordered)]
+    groups = tagged.groupBy(*DATA_COLUMNS).agg(F.count(F.lit(1)).alias("copies"), *mins)
+    first_source = F.coalesce(*[F.when(F.col(f"_min{i}").isNotNull(), F.lit(src)) for i, src in enumerate(ordered)])
+    first_row = F.coalesce(*[F.col(f"_min{i}") for i in range(len(ordered))])
+    return groups.select(*DATA_COLUMNS, "copies", F.struct(first_source.alias("source"),
+                                                           first_row.alias("row_id")).alias("_first"))
 
 
 def count_duplicates(tagged: DataFrame) -> DataFrame:
@@ -84,13 +93,7 @@ def parse_rows(df: DataFrame) -> DataFrame:
 
 def keep_plausible(parsed: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Rows whose amount, birth date and coordinates are present and plausible."""
-    keep = (
-        rules.positive_amount()
-        & rules.plausible_birth(F.col("dob"), as_of)
-        & rules.holder_coords_ok()
-        & rules.merchant_coords_ok()
-    )
-    return parsed.where(keep)
+    return parsed.where(rules.keep_predicate(F.col("dob"), as_of))
 
 
 def clean(deduplicated: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -123,18 +126,21 @@ def _differs(c: str) -> Column:
 def duplicate_key_conflicts(tagged: DataFrame) -> DataFrame:
     """Transaction numbers carried by several differing rows, with the columns that differ.
 
-    Copies collapse first (one row per version), so each trans_num group holds
-    its distinct versions only; ``differing`` lists column names in code-point order.
+    Copies collapse first (one row per version). Versions are then counted per
+    trans_num with a hash aggregation, and only numbers with two or more
+    versions (a small share) go through the column-by-column comparison.
     """
     versions = tagged.groupBy(*DATA_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    several = versions.groupBy("trans_num").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    conflicting = versions.join(several.select("trans_num"), "trans_num", "left_semi")
     names = sorted(DATA_COLUMNS)
     flags = [F.when(_differs(c), F.lit(c)) for c in names]
-    per_key = versions.groupBy("trans_num").agg(
+    per_key = conflicting.groupBy("trans_num").agg(
         F.sum("copies").cast("bigint").alias("rows"),
         F.count(F.lit(1)).cast("bigint").alias("versions"),
         F.filter(F.array(*flags), lambda x: x.isNotNull()).alias("differing"),
     )
-    return per_key.where(F.col("versions") > 1).select("trans_num", "rows", "versions", "differing")
+    return per_key.select("trans_num", "rows", "versions", "differing")
 
 
 def train_test_overlap(history: DataFrame, holdout: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from fraudwatch.schema import (
     LABEL,
     RATE_KEYS,
 )
-from fraudwatch.session import run_dir
+from fraudwatch.session import run_dir, shared_dir
 
 KEY = ["source", "row_id"]
 
@@ -52,7 +52,8 @@ def fit_encoder(rows: DataFrame, as_of: str = DEFAULT_AS_OF) -> TransactionEncod
 def encoded_features(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF
                      ) -> tuple[DataFrame, TransactionEncoderModel]:
     """Cleaned rows as features, with the encoder fitted on those same rows."""
-    rows = cleaned_rows(spark, root, as_of)
+    shared_dir(spark)
+    rows = cleaned_rows(spark, root, as_of).checkpoint(eager=True)
     model = fit_encoder(rows, as_of)
     return feature_table(model.transform(rows)), model
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from fraudwatch.operators import encoding, profiling
 from fraudwatch.operators.sampling import rank_by
-from fraudwatch.plans.preparation import CLEANED_ROWS_SQL, _sql_age, _sql_calendar, cleaned_rows
+from fraudwatch.plans.preparation import CLEANED_ROWS_SQL, _sql_age, cleaned_rows
 from fraudwatch.schema import CATEGORY_COLUMNS, CATEGORY_LEVELS, DEFAULT_AS_OF, RATE_COLUMNS, RATE_KEYS
-from fraudwatch.session import run_dir
+from fraudwatch.session import run_dir, shared_dir
 from fraudwatch.sources.tables import score_requests
 
 _CLEAN = f"({CLEANED_ROWS_SQL})"
@@ -127,15 +127,17 @@ TARGET_MEANS_SQL = "\nUNION ALL\n".join(
 )
 
 
-def target_encode(spark: SparkSession, root: str) -> DataFrame:
-    """Each cleaned row with the mean label of its merchant, city, state, job and zip groups."""
-    rows = cleaned_rows(spark, root).select("source", "row_id", *RATE_KEYS, "is_fraud")
-    return encoding.target_encode(rows).select("source", "row_id", *RATE_COLUMNS)
+def materialise(df: DataFrame) -> DataFrame:
+    """Checkpoint a table several branches read, so it is computed once."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
-def _sql_rate_lookup(alias: str, rows: str, key: str) -> str:
-    return (f"(SELECT avg(is_fraud) FROM {rows} r WHERE r.{key} IS NOT NULL "
-            f"AND r.{key} = {alias}.{key})")
+def target_encode(spark: SparkSession, root: str) -> DataFrame:
+    """Each cleaned row with the mean label of its merchant, city, state, job and zip groups."""
+    rows = materialise(cleaned_rows(spark, root).select("source", "row_id", *RATE_KEYS, "is_fraud"))
+    rates = materialise(encoding.rate_table(rows))
+    return encoding.attach_rates(rows, rates).select("source", "row_id", *RATE_COLUMNS)
 
 
 def _rates_from(rows_sql: str, probe_sql: str, probe_cols: str) -> str:
@@ -154,7 +156,7 @@ TARGET_ENCODE_SQL = _rates_from(CLEANED_ROWS_SQL, CLEANED_ROWS_SQL, "p.source, p
 
 def target_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Scoring requests with the fraud rates learned from cleaned labelled rows (unseen: null)."""
-    rates = encoding.rate_table(cleaned_rows(spark, root))
+    rates = materialise(encoding.rate_table(cleaned_rows(spark, root)))
     requests = score_requests(spark, root).select("upload_name", "trans_num", *RATE_KEYS)
     return encoding.attach_rates(requests, rates).select("upload_name", "trans_num", *RATE_COLUMNS)
 
@@ -164,8 +166,8 @@ TARGET_LOOKUP_SQL = _rates_from(CLEANED_ROWS_SQL, "SELECT * FROM score_requests"
 
 def holdout_target_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned holdout rows encoded with rates fitted on cleaned history rows only."""
-    rows = cleaned_rows(spark, root).select("source", "row_id", *RATE_KEYS, "is_fraud")
-    fitted = encoding.rate_table(rows.where(F.col("source") == "history"))
+    rows = materialise(cleaned_rows(spark, root).select("source", "row_id", *RATE_KEYS, "is_fraud"))
+    fitted = materialise(encoding.rate_table(rows.where(F.col("source") == "history")))
     probe = rows.where(F.col("source") == "holdout").drop("is_fraud")
     return encoding.attach_rates(probe, fitted).select("row_id", *RATE_COLUMNS)
 
