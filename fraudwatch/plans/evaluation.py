@@ -7,12 +7,9 @@ row count once; a row id with two different predictions fails the job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fraudwatch.operators import metrics
 from fraudwatch.plans.preparation import read_labelled
-from fraudwatch.schema import struct_of
-from fraudwatch.sources.tables import model_scores
 from pyspark.sql import types as T
 
 SCORES_SCHEMA = T.StructType([
