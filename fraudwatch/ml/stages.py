@@ -18,7 +18,7 @@ from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,7 +110,7 @@ class _EncoderModelWriter(DefaultParamsWriter):
 class _EncoderModelReader(DefaultParamsReader):
     def load(self, path: str) -> TransactionEncoderModel:
         model = super().load(path)
-        model.encoders = SparkSession.active().read.parquet(f"{path}/encoders")
+        model.encoders = self.sparkSession.read.parquet(f"{path}/encoders")
         return model
 
 
