@@ -79,3 +79,19 @@ def test_stream_scoring_equals_batch_scoring(spark, data_dir, scratch):
     batch = scoring.score_transactions(model, csv_files.read_upload_folder(spark, folder))
     assert streamed.count() == batch.count()
     assert same_rows(streamed.select(*batch.columns), batch)
+
+
+def test_prediction_files_round_trip(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    model, _ = small_model(spark, root)
+    requests = score_requests(spark, root)
+    # Made-up rows with awkward text, added to the real ones for this test.
+    odd = requests.limit(3).withColumn("merchant", F.lit('Müller, "Gas" & Co  ')).withColumn(
+        "job", F.lit("")).withColumn("upload_name", F.lit("odd name+1.csv"))
+    scored = scoring.score_transactions(model, requests.unionByName(odd))
+    scored.write.parquet(f"{scratch}/scored")
+    written = spark.read.parquet(f"{scratch}/scored")
+    csv_files.write_per_upload(written, f"{scratch}/out")
+    csv_files.write_per_upload(written.where(F.col("upload_name") == "odd name+1.csv"), f"{scratch}/out")
+    back = csv_files.read_per_upload(spark, f"{scratch}/out", written.schema).select(*written.columns)
+    assert same_rows(back, written)
