@@ -1,4 +1,4 @@
-"""Jobs that judge saved model scores against the holdout labels.
+"""Jobs that measure saved model scores against the holdout labels.
 
 Scores are paired with labels on the holdout row id. Exact repeats of a score
 row count once; a row id with two different predictions fails the job.

@@ -195,7 +195,7 @@ def _ratios(c: dict[str, int]) -> tuple[float, float, float]:
 
 def cross_validate(spark: SparkSession, root: str, parallelism: int = 3, out_dir: str | None = None,
                    oversample=None) -> DataFrame:
-    """Default boosted trees fitted on each two of three folds, judged on the third.
+    """Default boosted trees fitted on each two of three folds, measured on the third.
 
     Each fold's held-out predictions are written under ``out_dir``.
     """
