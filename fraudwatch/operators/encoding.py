@@ -2,10 +2,9 @@
 
 Fitted state that grows with the data (per-value fraud rates, the gender
 vocabulary) stays a DataFrame and is attached with left joins, never collected
-to the driver. Spark's planner broadcasts a lookup only when its measured size
-is under the broadcast threshold (statically for saved Parquet lookups, and at
-run time through adaptive execution for freshly aggregated ones); larger lookups
-fall back to a shuffle join, where adaptive skew handling splits hot merchants.
+to the driver. A lookup is broadcast only after its row count is checked
+against a limit; larger lookups fall back to a shuffle join, where adaptive
+skew handling splits hot merchants.
 Only the category vocabulary, a bounded set of levels that fixes the output
 columns, is brought to the driver.
 """
@@ -44,14 +43,30 @@ def rate_table(labelled: DataFrame, keys: list[str] = RATE_KEYS) -> DataFrame:
     )
 
 
-def attach_rates(df: DataFrame, rates: DataFrame, keys: list[str] = RATE_KEYS) -> DataFrame:
-    """Add ``<key>_rate`` for each key: the stored rate of the row's exact value, else null."""
+# Lookups up to this many rows are broadcast to every task: at about 200 bytes a
+# row that is a few hundred megabytes, which executors hold comfortably. Larger
+# lookups are joined with a shuffle, where adaptive skew handling splits hot keys.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def attach_rates(df: DataFrame, rates: DataFrame, keys: list[str] = RATE_KEYS,
+                 broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Add ``<key>_rate`` for each key: the stored rate of the row's exact value, else null.
+
+    The lookup sizes are counted first (one small aggregation over the lookup
+    table); each lookup small enough is broadcast, so the probe rows are not
+    shuffled once per key.
+    """
+    sizes = {r["key_column"]: r["n"] for r in rates.where(F.col("key_column").isin(*keys))
+             .groupBy("key_column").agg(F.count(F.lit(1)).alias("n")).collect()}
     out = df
     for k in keys:
         tmp = f"_key_{k}"
         lookup = rates.where(F.col("key_column") == F.lit(k)).select(
             F.col("key_value").alias(tmp), F.col("fraud_rate").cast("double").alias(f"{k}_rate")
         )
+        if sizes.get(k, 0) <= broadcast_max_rows:
+            lookup = F.broadcast(lookup)
         out = out.join(lookup, key_text(k) == F.col(tmp), "left").drop(tmp)
     return out
 
@@ -77,9 +92,12 @@ def gender_vocabulary(labelled: DataFrame) -> DataFrame:
     return counts.select("key", code.alias("code"), "rows")
 
 
-def attach_gender_code(df: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def attach_gender_code(df: DataFrame, vocabulary: DataFrame,
+                       broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Add ``gender_code`` from a fitted vocabulary; null or unseen genders give null."""
     lookup = vocabulary.select(F.col("key").alias("_gender_key"), F.col("code").cast("int").alias("gender_code"))
+    if vocabulary.count() <= broadcast_max_rows:
+        lookup = F.broadcast(lookup)
     return df.join(lookup, F.col("gender") == F.col("_gender_key"), "left").drop("_gender_key")
 
 
