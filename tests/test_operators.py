@@ -138,3 +138,26 @@ def test_verify_fails_on_unmatched_rows(spark):
         metrics.verify_predictions(labels, scores, "m").collect()
     ok = metrics.verify_predictions(labels.where("row_id < 3"), scores, "m").collect()[0]
     assert (ok["tp"], ok["tn"], ok["f1"]) == (1, 1, 1.0)
+
+
+def test_positions_are_consecutive_under_skew(spark):
+    # A third of the rows share one sort value; the key breaks ties.
+    rows = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("v"), F.col("id").alias("k"))
+    ranked = sampling.global_positions(rows.repartition(11), [F.col("v"), F.col("k")])
+    got = sorted((r["v"], r["k"], r["position"]) for r in ranked.collect())
+    assert [p for _, _, p in got] == list(range(1, 3001))
+
+
+def test_running_sums_match_a_sequential_pass(spark):
+    import random
+
+    rnd = random.Random(5)
+    data = [(rnd.randrange(50), i, rnd.randrange(10)) for i in range(2000)]
+    df = spark.createDataFrame(data, "g int, k long, w long")
+    out = sampling.exclusive_prefix(df, [F.col("g"), F.col("k")], {"before": F.col("w")}).collect()
+    got = {(r["g"], r["k"]): r["before"] for r in out}
+    total = 0
+    for g, k, w in sorted(data):
+        assert got[(g, k)] == total
+        total += w
