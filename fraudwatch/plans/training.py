@@ -15,6 +15,7 @@ near-empty tasks in every tree level.
 
 from __future__ import annotations
 
+import logging
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -36,6 +37,8 @@ from fraudwatch.sources.tables import tuning_grid
 
 ROWS_PER_PARTITION = 500_000
 
+log = logging.getLogger(__name__)
+
 
 def sized(df: DataFrame, rows: int) -> DataFrame:
     """Repartition to about one partition per ROWS_PER_PARTITION rows."""
@@ -266,7 +269,9 @@ def search_settings(spark: SparkSession, root: str, grid: DataFrame, parallelism
     def run(task):
         s, fd = task
         model = _setting_classifier(s).fit(fd.fit_rows)
-        return s["setting_id"], fd.fold, _ratios(_fold_counts(model, fd.held_out))[2]
+        f1 = _ratios(_fold_counts(model, fd.held_out))[2]
+        log.info("setting %s fold %s: f1 %.4f", s["setting_id"], fd.fold, f1)
+        return s["setting_id"], fd.fold, f1
 
     with ThreadPoolExecutor(max(1, parallelism)) as pool:
         scores = list(pool.map(run, tasks))
