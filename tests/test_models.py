@@ -95,3 +95,12 @@ def test_prediction_files_round_trip(spark, data_dir, scratch):
     csv_files.write_per_upload(written.where(F.col("upload_name") == "odd name+1.csv"), f"{scratch}/out")
     back = csv_files.read_per_upload(spark, f"{scratch}/out", written.schema).select(*written.columns)
     assert same_rows(back, written)
+
+
+def test_boosted_trees_rank_held_out_fraud_well(spark, data_dir):
+    from fraudwatch.operators import metrics
+
+    scored = training.train_boosted_trees_light(spark, os.path.join(data_dir, "sf0.01"))
+    auc = metrics.exact_auc(scored.withColumn("g", F.lit(1)), ["g"], "is_fraud", "fraud_probability").collect()[0]
+    assert auc["positives"] > 0 and auc["auc"] >= 0.8
+    assert scored.where((F.col("fraud_probability") >= 0.5) != (F.col("fraud_prediction") == 1)).count() == 0
