@@ -180,9 +180,18 @@ WHERE {_SQL_KEEP}
 """
 
 
-def invalid_transactions(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Deduplicated rows that cleaning drops, each with the first rule it breaks."""
-    return cleaning.invalid_transactions(cleaning.drop_duplicates(tagged_rows(spark, root)), as_of)
+def invalid_transactions(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
+                         out_dir: str | None = None) -> DataFrame:
+    """Deduplicated rows that cleaning drops, each with the first rule it breaks.
+
+    Writes the quarantine table beside the cleaned table (``quarantine`` and
+    ``cleaned`` under ``out_dir``) and returns the quarantine as written.
+    """
+    out = out_dir or run_dir(spark, "invalid_transactions")
+    deduplicated = cleaning.drop_duplicates(tagged_rows(spark, root))
+    cleaning.clean(deduplicated, as_of).write.mode("overwrite").parquet(f"{out}/cleaned")
+    cleaning.invalid_transactions(deduplicated, as_of).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 INVALID_TRANSACTIONS_SQL = f"""
