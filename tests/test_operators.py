@@ -161,3 +161,13 @@ def test_running_sums_match_a_sequential_pass(spark):
     for g, k, w in sorted(data):
         assert got[(g, k)] == total
         total += w
+
+
+def test_column_operators(spark):
+    from fraudwatch.operators.columns import booleans_to_int, drop_columns
+
+    df = spark.createDataFrame([(True, None, "x", 1)], "a boolean, b boolean, first string, n int")
+    out = booleans_to_int(drop_columns(df, ["first", "missing"]))
+    assert out.columns == ["a", "b", "n"]
+    assert [f.dataType.simpleString() for f in out.schema.fields] == ["int", "int", "int"]
+    assert tuple(out.first()) == (1, None, 1)
