@@ -36,13 +36,25 @@ from fraudwatch.session import run_dir, shared_dir
 from fraudwatch.sources.tables import tuning_grid
 
 ROWS_PER_PARTITION = 500_000
+# A fit that runs alone spreads small tables over up to this many partitions (one
+# per SMALL_PARTITION_ROWS rows), so its tree levels use several cores. The count
+# depends only on the row count, so a fit gives the same model on any cluster.
+SPREAD_PARTITIONS = 8
+SMALL_PARTITION_ROWS = 12_500
 
 log = logging.getLogger(__name__)
 
 
-def sized(df: DataFrame, rows: int) -> DataFrame:
-    """Repartition to about one partition per ROWS_PER_PARTITION rows."""
-    return df.repartition(max(1, math.ceil(rows / ROWS_PER_PARTITION)))
+def sized(df: DataFrame, rows: int, spread: bool = False) -> DataFrame:
+    """Repartition to about one partition per ROWS_PER_PARTITION rows.
+
+    With ``spread``, small tables get up to SPREAD_PARTITIONS partitions instead
+    of one (for fits that run alone rather than side by side).
+    """
+    parts = math.ceil(rows / ROWS_PER_PARTITION)
+    if spread:
+        parts = max(parts, min(SPREAD_PARTITIONS, math.ceil(rows / SMALL_PARTITION_ROWS)))
+    return df.repartition(max(1, parts))
 
 
 def materialise(df: DataFrame) -> DataFrame:
@@ -79,7 +91,7 @@ def assembler() -> VectorAssembler:
 def fit_classifier(train: DataFrame, classifier, n_rows: int) -> PipelineModel:
     """Filler, assembler and classifier fitted on the given feature rows."""
     pipeline = Pipeline(stages=[MissingValueFiller(inputCols=list(FEATURE_COLUMNS)), assembler(), classifier])
-    return pipeline.fit(sized(train, n_rows))
+    return pipeline.fit(sized(train, n_rows, spread=True))
 
 
 def with_encoder(encoder: TransactionEncoderModel, fitted: PipelineModel) -> PipelineModel:
@@ -388,7 +400,7 @@ def train_oversampled_boosted_trees(spark: SparkSession, root: str) -> DataFrame
     balanced = materialise(oversampling.smote(_as_array(filler.transform(train))))
     n = balanced.count()
     vectors = balanced.select(array_to_vector("features").alias("features"), LABEL)
-    model = models.boosted_trees().fit(sized(vectors, n))
+    model = models.boosted_trees().fit(sized(vectors, n, spread=True))
     fitted = PipelineModel(stages=[filler, assembler(), model])
     with_encoder(prep.encoder, fitted).write().overwrite().save(
         f"{run_dir(spark, 'train_oversampled_boosted_trees')}/model")
