@@ -164,3 +164,10 @@ FROM (SELECT row_id, is_fraud FROM txn_holdout) h FULL OUTER JOIN s ON h.row_id
 def verify_predictions(spark: SparkSession, root: str, model_name: str = "gbt_tuned") -> DataFrame:
     """One model's confusion counts and ratios; fails on unmatched or conflicting row ids."""
     return metrics.verify_predictions(_labels(spark, root), _scores(spark, root), model_name)
+
+
+# The counts of the default model when every holdout row and every score row pair up.
+VERIFY_PREDICTIONS_SQL = f"""
+SELECT model_name, pairs, tp, fp, fn, tn, {_SQL_RATIOS}
+FROM (SELECT model_name, {_SQL_COUNTS} FROM ({PAIRS_SQL}) WHERE model_name = 'gbt_tuned' GROUP BY model_name)
+"""

@@ -57,6 +57,12 @@ def test_matches_reference_sql(spark, data_dir, folder, job, sql):
     assert diff_rows(job(spark, root), root, sql) is None
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_verify_predictions_matches_when_everything_pairs(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    assert diff_rows(evaluation.verify_predictions(spark, root), root, evaluation.VERIFY_PREDICTIONS_SQL) is None
+
+
 def test_class_balance_order(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     assert diff_rows(reports.class_balance(spark, root), root, reports.CLASS_BALANCE_SQL, ordered=True) is None
