@@ -7,8 +7,6 @@ the same encodings at training and at test time.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -163,7 +161,3 @@ def stratified_folds(spark: SparkSession, root: str, seed: int = DEFAULT_SEED, k
     split = sampling.train_test_split(rows.select(*KEY), seed=seed)
     train = rows.join(split.where(F.col("split") == "train"), KEY, "left_semi")
     return sampling.stratified_folds(train, k, seed)
-
-
-def feature_order_json() -> str:
-    return json.dumps(FEATURE_COLUMNS)
