@@ -194,6 +194,13 @@ def fold_data(rows_with_folds: DataFrame, fold: int, as_of: str = DEFAULT_AS_OF,
     return FoldData(fold, sized(fit_vec, n_fit).cache(), sized(held_vec, n_held).cache(), n_fit, n_held)
 
 
+def release(folds: list[FoldData]) -> None:
+    """Drop the cached fold vectors once every fit that reads them is done."""
+    for fd in folds:
+        fd.fit_rows.unpersist()
+        fd.held_out.unpersist()
+
+
 def _fold_counts(model, held: DataFrame) -> dict[str, int]:
     scored = models.score_vectors(model, held)
     row = scored.agg(*metrics.confusion_aggs(F.col(LABEL), F.col("fraud_prediction"))).collect()[0]
@@ -222,13 +229,16 @@ def cross_validate(spark: SparkSession, root: str, parallelism: int = 3, out_dir
         model = models.boosted_trees().fit(fd.fit_rows)
         scored = models.score_vectors(model, fd.held_out).select(*KEY, LABEL, "fraud_probability",
                                                                    "fraud_prediction")
-        scored.withColumn("fold", F.lit(fd.fold)).write.mode("overwrite").parquet(f"{out}/predictions/fold={fd.fold}")
-        counts = _fold_counts(model, fd.held_out)
+        path = f"{out}/predictions/fold={fd.fold}"
+        scored.withColumn("fold", F.lit(fd.fold)).write.mode("overwrite").parquet(path)
+        written = spark.read.parquet(path)
+        counts = written.agg(*metrics.confusion_aggs(F.col(LABEL), F.col("fraud_prediction"))).collect()[0].asDict()
         synthetic = fd.n_fit - rows.where(F.col("fold") != fd.fold).count() if oversample else 0
         return (fd.fold, fd.n_held, synthetic, *_ratios(counts))
 
     with ThreadPoolExecutor(max(1, parallelism)) as pool:
         results = list(pool.map(run, folds))
+    release(folds)
     schema = "fold INT, rows BIGINT, synthetic BIGINT, precision DOUBLE, recall DOUBLE, f1 DOUBLE"
     table = spark.createDataFrame(sorted(results), schema)
     table.write.mode("overwrite").parquet(f"{out}/metrics")
@@ -287,6 +297,7 @@ def search_settings(spark: SparkSession, root: str, grid: DataFrame, parallelism
 
     with ThreadPoolExecutor(max(1, parallelism)) as pool:
         scores = list(pool.map(run, tasks))
+    release(folds)
     f1_by_setting: dict[int, list[float]] = {}
     for sid, _, f1 in scores:
         f1_by_setting.setdefault(sid, []).append(f1)
