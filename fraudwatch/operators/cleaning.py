@@ -51,7 +51,13 @@ def copy_groups(tagged: DataFrame, sources: tuple[str, ...] = SOURCES) -> DataFr
 
 def count_duplicates(tagged: DataFrame) -> DataFrame:
     """rows, duplicates (rows beyond the first of each group), groups with copies, largest group."""
-    sizes = tagged.groupBy(*DATA_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    sizes = tagged.groupBy(*DATA_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return duplicate_counts(sizes)
+
+
+def duplicate_counts(groups: DataFrame) -> DataFrame:
+    """The copy counts of :func:`count_duplicates` from a table with one ``copies`` per group."""
+    sizes = groups.select(F.col("copies").alias("n"))
     return sizes.agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.sum(F.col("n") - 1).cast("bigint").alias("duplicates"),

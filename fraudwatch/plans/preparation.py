@@ -188,10 +188,24 @@ def invalid_transactions(spark: SparkSession, root: str, as_of: str = DEFAULT_AS
     ``cleaned`` under ``out_dir``) and returns the quarantine as written.
     """
     out = out_dir or run_dir(spark, "invalid_transactions")
-    deduplicated = cleaning.drop_duplicates(tagged_rows(spark, root))
+    _write_cleaning_outputs(spark, root, out, as_of, profile=False)
+    return spark.read.parquet(f"{out}/quarantine")
+
+
+def _write_cleaning_outputs(spark: SparkSession, root: str, out: str, as_of: str, profile: bool) -> None:
+    """Write the deduplicated rows once, then the tables derived from them.
+
+    The 22-column deduplication is the one full shuffle; the copy counts, the
+    cleaned rows and the quarantine all read its written result.
+    """
+    tagged = tagged_rows(spark, root)
+    if profile:
+        profiling.profile_columns(tagged, DATA_COLUMNS).write.mode("overwrite").parquet(f"{out}/profile")
+    cleaning.drop_duplicates(tagged).write.mode("overwrite").parquet(f"{out}/deduplicated")
+    deduplicated = spark.read.parquet(f"{out}/deduplicated")
+    cleaning.duplicate_counts(deduplicated).write.mode("overwrite").parquet(f"{out}/duplicates")
     cleaning.clean(deduplicated, as_of).write.mode("overwrite").parquet(f"{out}/cleaned")
     cleaning.invalid_transactions(deduplicated, as_of).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
 
 
 INVALID_TRANSACTIONS_SQL = f"""
@@ -212,18 +226,14 @@ def clean_transactions(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_O
     """Load both files with a declared schema, profile them, drop copies and implausible rows.
 
     Writes, under ``out_dir`` (a new folder in the shared checkpoint folder by
-    default): ``profile`` (type and missing count per column), ``duplicates``
-    (the copy counts), ``cleaned`` (the kept rows) and ``quarantine`` (dropped
-    rows with their reason). Returns the cleaned table as written, which also
-    cuts the lineage for anything built on it.
+    default): ``profile`` (type and missing count per column), ``deduplicated``
+    (one row per group of copies), ``duplicates`` (the copy counts), ``cleaned``
+    (the kept rows) and ``quarantine`` (dropped rows with their reason). Returns
+    the cleaned table as written, which also cuts the lineage for anything
+    built on it.
     """
     out = out_dir or run_dir(spark, "clean_transactions")
-    tagged = tagged_rows(spark, root)
-    profiling.profile_columns(tagged, DATA_COLUMNS).write.mode("overwrite").parquet(f"{out}/profile")
-    cleaning.count_duplicates(tagged).write.mode("overwrite").parquet(f"{out}/duplicates")
-    deduplicated = cleaning.drop_duplicates(tagged)
-    cleaning.clean(deduplicated, as_of).write.mode("overwrite").parquet(f"{out}/cleaned")
-    cleaning.invalid_transactions(deduplicated, as_of).write.mode("overwrite").parquet(f"{out}/quarantine")
+    _write_cleaning_outputs(spark, root, out, as_of, profile=True)
     return spark.read.parquet(f"{out}/cleaned")
 
 

@@ -66,3 +66,16 @@ def test_verify_predictions_matches_when_everything_pairs(spark, data_dir, folde
 def test_class_balance_order(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     assert diff_rows(reports.class_balance(spark, root), root, reports.CLASS_BALANCE_SQL, ordered=True) is None
+
+
+def test_cleaning_side_tables_agree_with_their_jobs(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "odd")
+    cleaned = preparation.clean_transactions(spark, root, out_dir=scratch)
+    assert cleaned.count() == spark.read.parquet(f"{scratch}/cleaned").count()
+    written = spark.read.parquet(f"{scratch}/duplicates").collect()
+    assert written == preparation.count_duplicates(spark, root).collect()
+    quarantine = spark.read.parquet(f"{scratch}/quarantine")
+    deduplicated = preparation.drop_duplicates(spark, root)
+    assert quarantine.count() + cleaned.count() == deduplicated.count()
+    profile = spark.read.parquet(f"{scratch}/profile")
+    assert sorted(profile.collect()) == sorted(preparation.profile_columns(spark, root).collect())
