@@ -117,29 +117,60 @@ def exact_auc(pairs: DataFrame, group: list[str] = ["model_name"], label: str =
 
 
 def approx_auc(pairs: DataFrame, group: list[str] = ["model_name"], label: str = "is_fraud",
-               score: str = "fraud_probability", bins: int = 100_000) -> DataFrame:
-    """ROC AUC from a fixed histogram of scores in [0, 1]: one aggregation, no sort of the pairs.
-
-    Scores sharing a bin count as ties, so the error is at most half the share of
-    (fraud, non-fraud) combinations that fall into a common bin. The running sum
-    runs per model over at most ``bins`` histogram rows, whatever the data size.
+               score: str = "fraud_probability", bins: int = 100_000, rel_error: float = 0.005) -> DataFrame:
+    """ROC AUC within ``rel_error`` of the exact value, from a histogram of scores in [0, 1].
+
+    One aggregation builds per-model histograms; the area follows from running
+    sums over at most ``bins`` rows per model, counting pairs that share a bin as
+    ties. That tie share bounds the error. For any model whose bound is above
+    ``rel_error`` times the smallest possible exact value, the bins holding both
+    classes are resolved exactly over their distinct scores; other bins are
+    never sorted.
     """
     b = F.least(F.greatest(F.floor(F.col(score) * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
-    hist = pairs.groupBy(*group, b.alias("_bin")).agg(
-        F.count_if(F.col(label) == 1).cast("bigint").alias("_pos"),
-        F.count_if(F.col(label) != 1).cast("bigint").alias("_neg"),
+    binned = pairs.select(*group, F.col(label).alias("_y"), F.col(score).alias("_s"), b.alias("_bin"))
+    hist = binned.groupBy(*group, "_bin").agg(
+        F.count_if(F.col("_y") == 1).cast("bigint").alias("_pos"),
+        F.count_if(F.col("_y") != 1).cast("bigint").alias("_neg"),
+        (F.min("_s") < F.max("_s")).alias("_spread"),
     )
     earlier = Window.partitionBy(*group).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
-    below = F.coalesce(F.sum("_neg").over(earlier), F.lit(0))
-    contrib = F.col("_pos").cast("double") * (below.cast("double") + F.col("_neg").cast("double") / 2)
-    sums = hist.withColumn("_c", contrib).groupBy(*group).agg(
+    below = F.coalesce(F.sum("_neg").over(earlier), F.lit(0)).cast("double")
+    hist = hist.withColumn("_below", below).withColumn(
+        "_tie", F.col("_pos").cast("double") * F.col("_neg").cast("double") / 2)
+    sums = hist.groupBy(*group).agg(
         F.sum("_pos").cast("bigint").alias("positives"),
         F.sum("_neg").cast("bigint").alias("negatives"),
-        F.sum("_c").alias("_area"),
-    )
-    auc = F.when((F.col("positives") == 0) | (F.col("negatives") == 0), F.lit(None).cast("double")).otherwise(
-        F.col("_area") / (F.col("positives").cast("double") * F.col("negatives").cast("double"))
+        F.sum(F.col("_pos").cast("double") * F.col("_below")).alias("_ordered"),
+        F.sum("_tie").alias("_ties"),
+        # A bin holding a single distinct score is a true tie: only spread bins can be off.
+        F.sum(F.when(F.col("_spread"), F.col("_tie")).otherwise(F.lit(0.0))).alias("_uncertain"),
     )
+    pn = F.col("positives").cast("double") * F.col("negatives").cast("double")
+    sums = sums.withColumn("_slack", F.try_divide(F.col("_uncertain"), pn)).withColumn(
+        "_auc", F.try_divide(F.col("_ordered") + F.col("_ties"), pn))
+    # Certified when the worst case tie error is within tolerance of the lowest possible exact value.
+    certified = F.col("_slack") <= F.lit(rel_error) * (F.col("_auc") - F.col("_slack"))
+    sums = sums.withColumn("_ok", F.coalesce(certified, F.lit(True)))
+    refine = [tuple(r) for r in sums.where(~F.col("_ok")).select(*group).collect()]
+    if refine:
+        # Exact pair counts inside the bins that hold both classes, for the uncertified models only.
+        mixed = hist.where((F.col("_pos") > 0) & (F.col("_neg") > 0) & F.col("_spread")).select(*group, "_bin")
+        todo = binned.join(sums.where(~F.col("_ok")).select(*group), group, "left_semi") \
+            .join(mixed, [*group, "_bin"], "left_semi")
+        exact_in_bins = exact_auc(
+            todo.withColumn("_g", F.struct(*[F.col(g) for g in group], F.col("_bin"))),
+            ["_g"], "_y", "_s",
+        ).select("_g.*", (F.col("auc") * F.col("positives").cast("double")
+                          * F.col("negatives").cast("double")).alias("_within"))
+        fixed = hist.join(exact_in_bins, [*group, "_bin"], "left").withColumn(
+            "_tie", F.coalesce(F.col("_within"), F.col("_tie"))
+        ).groupBy(*group).agg(F.sum("_tie").alias("_ties_exact"))
+        sums = sums.join(fixed, group, "left").withColumn(
+            "_auc", F.when(F.col("_ok"), F.col("_auc")).otherwise(
+                F.try_divide(F.col("_ordered") + F.col("_ties_exact"), pn)))
+    auc = F.when((F.col("positives") == 0) | (F.col("negatives") == 0), F.lit(None).cast("double")) \
+        .otherwise(F.col("_auc"))
     return sums.select(*group, "positives", "negatives", auc.alias("auc"))
 
 

@@ -171,3 +171,18 @@ def test_column_operators(spark):
     assert out.columns == ["a", "b", "n"]
     assert [f.dataType.simpleString() for f in out.schema.fields] == ["int", "int", "int"]
     assert tuple(out.first()) == (1, None, 1)
+
+
+def test_approximate_auc_stays_within_its_bound(spark):
+    import random
+
+    rnd = random.Random(11)
+    # Scores crowded into the lowest bin force the exact refinement.
+    data = [("m", int(rnd.random() < 0.3), rnd.random() * 1e-6) for _ in range(600)]
+    data += [("n", int(rnd.random() < 0.3), round(rnd.random(), 3)) for _ in range(600)]
+    df = spark.createDataFrame(data, "model_name string, is_fraud int, fraud_probability double")
+    exact = {r["model_name"]: r["auc"] for r in metrics.exact_auc(df).collect()}
+    approx = {r["model_name"]: r for r in metrics.approx_auc(df).collect()}
+    for m in ("m", "n"):
+        assert abs(approx[m]["auc"] - exact[m]) <= 0.005 * exact[m]
+    assert abs(approx["m"]["auc"] - exact["m"]) < 1e-12
