@@ -216,14 +216,17 @@ def _ratios(c: dict[str, int]) -> tuple[float, float, float]:
 
 
 def cross_validate(spark: SparkSession, root: str, parallelism: int = 3, out_dir: str | None = None,
-                   oversample=None) -> DataFrame:
+                   oversample=None, folds: list[FoldData] | None = None) -> DataFrame:
     """Default boosted trees fitted on each two of three folds, measured on the third.
 
-    Each fold's held-out predictions are written under ``out_dir``.
+    Each fold's held-out predictions are written under ``out_dir``. ``folds``,
+    when given, are prepared fold vectors to reuse (the caller releases them).
     """
     out = out_dir or run_dir(spark, "cross_validate")
-    rows = fold_assignments(spark, root)
-    folds = [fold_data(rows, f, oversample=oversample) for f in range(3)]
+    owned = folds is None
+    rows = fold_assignments(spark, root) if owned or oversample else None
+    if owned:
+        folds = [fold_data(rows, f, oversample=oversample) for f in range(3)]
 
     def run(fd: FoldData):
         model = models.boosted_trees().fit(fd.fit_rows)
@@ -238,7 +241,8 @@ def cross_validate(spark: SparkSession, root: str, parallelism: int = 3, out_dir
 
     with ThreadPoolExecutor(max(1, parallelism)) as pool:
         results = list(pool.map(run, folds))
-    release(folds)
+    if owned:
+        release(folds)
     schema = "fold INT, rows BIGINT, synthetic BIGINT, precision DOUBLE, recall DOUBLE, f1 DOUBLE"
     table = spark.createDataFrame(sorted(results), schema)
     table.write.mode("overwrite").parquet(f"{out}/metrics")
@@ -276,15 +280,18 @@ def _setting_classifier(s: dict):
     )
 
 
-def search_settings(spark: SparkSession, root: str, grid: DataFrame, parallelism: int = 16) -> DataFrame:
+def search_settings(spark: SparkSession, root: str, grid: DataFrame, parallelism: int = 16,
+                    folds: list[FoldData] | None = None) -> DataFrame:
     """Mean fraud-class F1 over three folds for every setting of ``grid``; the best is flagged.
 
     The grid holds one row per setting (setting_id, max_depth, learning_rate,
     n_estimators, subsample, colsample_bytree); it is small and bounded, so it
     is read to the driver to schedule the fits.
     """
-    rows = fold_assignments(spark, root)
-    folds = [fold_data(rows, f) for f in range(3)]
+    owned = folds is None
+    if owned:
+        rows = fold_assignments(spark, root)
+        folds = [fold_data(rows, f) for f in range(3)]
     settings = [r.asDict() for r in grid.orderBy("setting_id").collect()]
     tasks = [(s, fd) for s in settings for fd in folds]
 
@@ -297,7 +304,8 @@ def search_settings(spark: SparkSession, root: str, grid: DataFrame, parallelism
 
     with ThreadPoolExecutor(max(1, parallelism)) as pool:
         scores = list(pool.map(run, tasks))
-    release(folds)
+    if owned:
+        release(folds)
     f1_by_setting: dict[int, list[float]] = {}
     for sid, _, f1 in scores:
         f1_by_setting.setdefault(sid, []).append(f1)
@@ -345,9 +353,12 @@ def train_and_evaluate(spark: SparkSession, root: str, grid: DataFrame | None =
     out = out_dir or run_dir(spark, "train_and_evaluate")
     grid = grid if grid is not None else tuning_grid(spark, root)
     prep = prepare(spark, root)
-    folds = cross_validate(spark, root, out_dir=f"{out}/cv")
-    summarise_folds(folds).write.mode("overwrite").parquet(f"{out}/fold_summary")
-    searched = search_settings(spark, root, grid, parallelism)
+    rows = fold_assignments(spark, root)
+    shared = [fold_data(rows, f) for f in range(3)]
+    fold_metrics = cross_validate(spark, root, out_dir=f"{out}/cv", folds=shared)
+    summarise_folds(fold_metrics).write.mode("overwrite").parquet(f"{out}/fold_summary")
+    searched = search_settings(spark, root, grid, parallelism, folds=shared)
+    release(shared)
     searched.write.mode("overwrite").parquet(f"{out}/grid")
     best = spark.read.parquet(f"{out}/grid").where("best").collect()
     train, test = prep.part("train"), prep.part("test")
