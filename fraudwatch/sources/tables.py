@@ -44,10 +44,3 @@ def tuning_grid(spark: SparkSession, root: str) -> DataFrame:
 def tag_source(df: DataFrame, source: str) -> DataFrame:
     """Prefix a labelled table with its ``source`` tag, keeping row_id and the data columns."""
     return df.select(F.lit(source).alias("source"), "row_id", *DATA_COLUMNS)
-
-
-def labelled(spark: SparkSession, root: str) -> DataFrame:
-    """Both labelled files as one table, tagged 'history' or 'holdout', matched by name."""
-    return tag_source(history(spark, root), "history").unionByName(
-        tag_source(holdout(spark, root), "holdout")
-    )

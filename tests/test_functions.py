@@ -72,3 +72,13 @@ def test_nan_and_null_never_flag_but_always_fail_cleaning(spark):
     assert [r["keep"] for r in out] == [True, False, False, False, False, True, False, False, False, True, True, False]
     assert [r["reason"] for r in out] == [None, "amount", "amount", "amount", "holder_coords", None,
                                           "holder_coords", "merchant_coords", "birth_date", None, None, "birth_date"]
+
+
+def test_command_line_runner_writes_the_result(spark, data_dir, scratch):
+    import os
+
+    from fraudwatch.__main__ import JOBS, main
+
+    assert "clean_transactions" in JOBS and "score_batch" in JOBS
+    main(["class_balance", os.path.join(data_dir, "sf0.001"), f"{scratch}/out"])
+    assert spark.read.parquet(f"{scratch}/out").count() == 2
