@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudwatch.llm import mixing, sharding
+from fraudwatch.llm import mixing, packing, sharding, warc
 from fraudwatch.llm.common import WORD_PATTERN, running_totals, hash_chunk, stored
 from fraudwatch.session import run_dir
 from fraudwatch.sources.tables import read_table
@@ -31,6 +33,14 @@ def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def pack_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's pieces and their places in sequences of at most 4096 token ids."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    placed = packing.pack_documents(read_table(spark, root, "documents"), tokenizer)
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    return placed.select(columns)
+
+
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:
     """The shard of each document and its place there, shards being near equal in bytes.
 
@@ -55,3 +65,11 @@ def shard_documents(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot",
     )
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write every page to WARC archives, equal payloads once, and read them back."""
+    payload = F.coalesce(F.col("html"), F.lit("")).alias("payload")
+    pages = read_table(spark, root, "pages").select("page_id", "url", payload)
+    archives = warc.write_archives(warc.link_repeats(pages), run_dir(spark, "archives"))
+    return warc.read_archives(archives)
