@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudwatch.llm import mixing, packing, sharding, warc
+from fraudwatch.llm import mixing, neardup, packing, sharding, warc
 from fraudwatch.llm.common import WORD_PATTERN, running_totals, hash_chunk, stored
 from fraudwatch.session import run_dir
 from fraudwatch.sources.tables import read_table
@@ -33,6 +33,11 @@ def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def link_near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Components of documents whose sets of three-word shingles are 90 % alike."""
+    return neardup.jaccard_components(read_table(spark, root, "documents"), size=3, percent=90)
+
+
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     """Each document's pieces and their places in sequences of at most 4096 token ids."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from fraudwatch.llm.common import hash_chunk, running_totals, stored
 
 WINDOW = 4096
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
 
@@ -54,15 +54,13 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.encode("utf-8", "replace").split() for text in texts]
         known = self._known
-        new = list({word for words in split for word in words if word not in known})
+        new = {word for words in split for word in words if word not in known}
+        if len(known) + len(new) > CACHED_WORDS:
+            known.clear()
+            new = {word for words in split for word in words}
         encoded = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        fresh = {word: np.array(e.ids, "<u4").tobytes() for word, e in zip(new, encoded)}
-        if len(known) + len(fresh) <= CACHED_WORDS:
-            known.update(fresh)
-            return [b"".join(map(known.__getitem__, words)) for words in split]
-        both = {**known, **fresh} if len(fresh) > len(known) else None
-        find = both.__getitem__ if both else lambda word: known.get(word) or fresh.get(word, b"")
-        return [b"".join(map(find, words)) for words in split]
+        known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(new, encoded))
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
 def token_pieces(
