@@ -3,7 +3,8 @@
 All shingles have one global order, rare ones first. Two sets of the wanted
 similarity share a shingle among their first few, their prefixes. Texts with equal
 sets form one class, and classes with equal prefix and size one group, which is
-looked up once. Groups that share a prefix shingle are compared in two steps:
+looked up once. Groups of like size that share a prefix shingle are compared in two
+steps:
 
 1. Each group meets the one in which that shingle stands first, so a large family
    of near copies needs one comparison a copy and is mostly joined by it.
@@ -13,6 +14,7 @@ looked up once. Groups that share a prefix shingle are compared in two steps:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -93,11 +95,17 @@ def _neighbourhoods(classes: DataFrame, percent: int) -> DataFrame:
     leaders = members.where("node = group")
     postings = leaders.select("group", "n", F.posexplode("prefix").alias("place", "shingle"))
     shared = leaders.select(F.explode("prefix").alias("shingle")).groupBy("shingle").count().where("count > 1")
-    postings = stored(postings.join(shared.select("shingle"), "shingle"), "shared_shingles")
-    first = postings.groupBy("shingle").agg(F.min(F.struct("place", "group")).alias("_first"))
+    # Similar sets are near in size: each posting stands in two size bands, and they share one.
+    width = max(math.log(100 / percent), 0.01) * (1 + 1e-9)  # the margin outweighs rounding
+    band = F.floor(F.log(F.col("n").cast("double")) / width).cast("int")
+    postings = postings.join(shared.select("shingle"), "shingle").withColumn("band", F.explode(F.array(band, band + 1)))
+    postings = stored(postings, "shared_shingles")
+    lists = ["shingle", "band"]
+    first = postings.groupBy(lists).agg(F.min(F.struct("place", "group")).alias("_first"), F.count("*").alias("_listed"))
     rest = F.col("n") - F.col("place")
     possible = 100 * rest >= percent * (rest + F.col("place") + F.col("_first.place"))
-    near = postings.join(first, "shingle").where(possible).select(F.col("_first.group").alias("hub"), "group").distinct()
+    near = postings.join(first.where("_listed > 1"), lists).where(possible)
+    near = near.select(F.col("_first.group").alias("hub"), "group").distinct()
     near = near.join(members.select("group", "node"), "group").select("hub", "node")
     inside = members.where("node <> group").select(F.col("group").alias("hub"), "node")
     return near.union(inside).where("hub <> node").distinct()
