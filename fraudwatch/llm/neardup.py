@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -32,6 +32,9 @@ from fraudwatch.llm.shingles import shingle_set
 BIN_BITS = 18
 BLOCK = 512
 DENSE_COLUMNS = 4096
+# A list of wanted texts is broadcast up to this size and shuffled beyond it.
+BROADCAST_BYTES = 32 << 20
+WANTED_ROW_BYTES = 32
 
 
 def _bins(shingles: np.ndarray) -> np.ndarray:
@@ -57,13 +60,13 @@ def shingle_frequencies(documents: DataFrame, size: int) -> np.ndarray:
 
 
 def text_signatures(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """(doc_id, n, set_key, prefix) of each text: set size, a 128-bit name of the set, its prefix."""
+    """(doc_id, text_key, n, set_key, prefix) of each text: its hash, and its set's size, 128-bit name and prefix."""
     frequencies = shingle_frequencies(documents, size)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, keys, prefixes = [], [], []
-            for text in batch.column(1):
+            for text in batch.column(2):
                 shingles = shingle_set(text.as_py(), size)
                 n = len(shingles)
                 order = np.lexsort((shingles, frequencies[_bins(shingles)]))
@@ -71,14 +74,11 @@ def text_signatures(documents: DataFrame, size: int, percent: int) -> DataFrame:
                 keys.append(xxh3_128_digest(shingles.tobytes()))
                 prefixes.append(shingles[order[: n - -(-percent * n // 100) + 1]].view(np.int64))
             columns = [pa.array(sizes, pa.int64()), pa.array(keys), pa.array(prefixes, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n", "set_key", "prefix"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], names)
 
-    schema = "doc_id bigint, n bigint, set_key binary, prefix array<bigint>"
-    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(sign, schema)
-
-
-def _similar(shared: Column, n: Column, m: Column, percent: int) -> Column:
-    return 100 * shared >= percent * (n + m - shared)
+    schema = "doc_id bigint, text_key bigint, n bigint, set_key binary, prefix array<bigint>"
+    names = [field.split()[0] for field in schema.split(", ")]
+    return documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(sign, schema)
 
 
 def _neighbourhoods(classes: DataFrame, percent: int) -> DataFrame:
@@ -88,45 +88,54 @@ def _neighbourhoods(classes: DataFrame, percent: int) -> DataFrame:
     differ. That bounds the union from below; ``hub`` has the fewest earlier ones.
     """
     key = ["n", "_low", "_high"]
-    keyed = classes.withColumns({"_low": F.xxhash64("prefix"), "_high": F.hash("prefix")})
-    groups = keyed.groupBy(key).agg(F.min("node").alias("group"))
-    members = stored(keyed.join(groups, key).select("group", "node", "n", "prefix"), "prefix_groups")
-
-    leaders = members.where("node = group")
-    postings = leaders.select("group", "n", F.posexplode("prefix").alias("place", "shingle"))
-    shared = leaders.select(F.explode("prefix").alias("shingle")).groupBy("shingle").count().where("count > 1")
+    keyed = classes.select("node", "n", F.xxhash64("prefix").alias("_low"), F.hash("prefix").alias("_high"))
+    groups = keyed.groupBy(key).agg(F.min("node").alias("group"), F.count("*").alias("_n")).where("_n > 1")
+    followers = stored(keyed.join(groups, key).where("node <> group").select("group", "node"), "prefix_groups")
+
+    # The longest shuffle carries each prefix once; what follows are shingles that several classes hold.
+    postings = classes.select("node", "n", F.posexplode("prefix").alias("place", "shingle"))
+    shared = postings.groupBy("shingle").count().where("count > 1").select("shingle")
+    postings = postings.join(shared, "shingle").join(followers.select("node"), "node", "left_anti")
+    postings = postings.withColumnRenamed("node", "group")
     # Similar sets are near in size: each posting stands in two size bands, and they share one.
     width = max(math.log(100 / percent), 0.01) * (1 + 1e-9)  # the margin outweighs rounding
     band = F.floor(F.log(F.col("n").cast("double")) / width).cast("int")
-    postings = postings.join(shared.select("shingle"), "shingle").withColumn("band", F.explode(F.array(band, band + 1)))
-    postings = stored(postings, "shared_shingles")
+    postings = stored(postings.withColumn("band", F.explode(F.array(band, band + 1))), "shared_shingles")
     lists = ["shingle", "band"]
     first = postings.groupBy(lists).agg(F.min(F.struct("place", "group")).alias("_first"), F.count("*").alias("_listed"))
     rest = F.col("n") - F.col("place")
     possible = 100 * rest >= percent * (rest + F.col("place") + F.col("_first.place"))
     near = postings.join(first.where("_listed > 1"), lists).where(possible)
     near = near.select(F.col("_first.group").alias("hub"), "group").distinct()
-    near = near.join(members.select("group", "node"), "group").select("hub", "node")
-    inside = members.where("node <> group").select(F.col("group").alias("hub"), "node")
-    return near.union(inside).where("hub <> node").distinct()
+    # A group stands for its members: each of them is to be compared.
+    members = near.join(followers, "group").select("hub", "node")
+    return near.union(members).union(followers).toDF("hub", "node").where("hub <> node").distinct()
+
 
+def _class_texts(documents: DataFrame, classes: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, text) of the wanted classes, by the id and hash of one text of each."""
+    wanted = stored(classes.join(nodes, "node").select("node", "first.*"), "wanted")
+    if wanted.count() * WANTED_ROW_BYTES <= BROADCAST_BYTES:
+        wanted = F.broadcast(wanted)
+    texts = documents.withColumn("text_key", F.xxhash64("text"))
+    same = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["text_key"] == wanted["text_key"])
+    # Rows that repeat a document would give its text twice.
+    return texts.join(wanted, same).select("node", "text").dropDuplicates(["node"])
 
-def _class_sets(documents: DataFrame, classes: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
-    """(node, n, shingles) of the wanted classes, made again from one text of each."""
 
-    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _linked_pairs(pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The (a, b) of (a, b, text, other) whose texts are similar."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(text.as_py(), size) for text in batch.column(2)]
-            same = pa.array([xxh3_128_digest(s.tobytes()) == k.as_py() for s, k in zip(sets, batch.column(1))])
-            shingles = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
-            rows = pa.RecordBatch.from_arrays([batch.column(0), shingles], ["node", "shingles"])
-            yield rows.filter(same)
+            linked = []
+            for text, other in zip(batch.column(2), batch.column(3)):
+                one, two = shingle_set(text.as_py(), size), shingle_set(other.as_py(), size)
+                shared = len(np.intersect1d(one, two, assume_unique=True))
+                linked.append(100 * shared >= percent * (len(one) + len(two) - shared))
+            yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
-    wanted = classes.join(nodes, "node").select("node", "set_key", F.col("doc").alias("doc_id"))
-    texts = wanted.join(documents.select("doc_id", "text"), wanted["doc_id"].eqNullSafe(documents["doc_id"]))
-    made = texts.select("node", "set_key", "text").mapInArrow(make, "node bigint, shingles array<bigint>")
-    # Rows that repeat an id with the same text give the same set.
-    return made.dropDuplicates(["node"]).withColumn("n", F.size("shingles"))
+    return pairs.select("a", "b", "text", "other").mapInArrow(compare, "a bigint, b bigint")
 
 
 def _shared_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -147,7 +156,9 @@ def _shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     return shared.astype(np.int64)
 
 
-def _links_between(sets: DataFrame, neighbourhoods: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+def _links_between(
+    texts: DataFrame, neighbourhoods: DataFrame, components: DataFrame, size: int, percent: int
+) -> DataFrame:
     """Links between members of a neighbourhood that lie in different components."""
     whole = neighbourhoods.union(neighbourhoods.select("hub", "hub").distinct())
     placed = whole.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -162,14 +173,14 @@ def _links_between(sets: DataFrame, neighbourhoods: DataFrame, components: DataF
                        "node", "component")
 
     def compare(members: pd.DataFrame) -> pd.DataFrame:
-        sets = [np.asarray(s) for s in members["shingles"]]
+        sets = [shingle_set(text, size) for text in members["text"]]
         n, component = np.array([len(s) for s in sets]), members["component"].to_numpy()
         shared = _shared_counts(sets)
         linked = 100 * shared >= percent * (n[:, None] + n[None, :] - shared)
         a, b = np.nonzero(np.triu(linked & (component[:, None] != component[None, :])))
         return pd.DataFrame({"a": component[a], "b": component[b]}).drop_duplicates()
 
-    units = rows.join(sets.select("node", "shingles"), "node").groupBy("hub", "_a", "_b")
+    units = rows.join(texts, "node").groupBy("hub", "_a", "_b")
     return units.applyInPandas(compare, "a bigint, b bigint")
 
 
@@ -181,22 +192,22 @@ def jaccard_components(documents: DataFrame, size: int = 5, percent: int = 80) -
     links reach. A text without words has no shingles and keeps its own id; fewer
     words than ``size`` are one shingle. Rows that repeat an id are all returned.
     """
-    documents = documents.select("doc_id", "text")
+    documents = documents.select(F.col("doc_id").cast("bigint"), "text")
     signatures = stored(text_signatures(documents, size, percent), "signatures")
-    some = signatures.where("n > 0")
-    classes = some.groupBy("n", "set_key").agg(F.min("doc_id").alias("doc"), F.min_by("prefix", "doc_id").alias("prefix"))
+    classes = signatures.where("n > 0").groupBy("n", "set_key").agg(
+        F.min(F.struct("doc_id", "text_key")).alias("first"), F.min("doc_id").alias("doc"), F.first("prefix").alias("prefix")
+    )
     classes = stored(classes.withColumn("node", F.monotonically_increasing_id()), "classes")
 
     neighbourhoods = stored(_neighbourhoods(classes.select("node", "n", "prefix"), percent), "neighbourhoods")
     nodes = neighbourhoods.select("node").union(neighbourhoods.select("hub")).distinct()
-    sets = stored(_class_sets(documents, classes, nodes, size), "sets")
-
-    hubs = sets.select(F.col("node").alias("hub"), F.col("n").alias("m"), F.col("shingles").alias("others"))
-    pairs = neighbourhoods.join(sets, "node").join(hubs, "hub")
-    shared = F.size(F.array_intersect("shingles", "others"))
-    links = pairs.where(_similar(shared, F.col("n"), F.col("m"), percent))
-    near = connected_components(links.select(F.col("hub").alias("a"), F.col("node").alias("b")))
-    between = connected_components(_links_between(sets, neighbourhoods, near, percent))
+    texts = stored(_class_texts(documents, classes, nodes), "candidate_texts")
+
+    others = texts.toDF("hub", "other")
+    pairs = neighbourhoods.join(texts, "node").join(others, "hub")
+    pairs = pairs.withColumnsRenamed({"hub": "a", "node": "b"})
+    near = connected_components(_linked_pairs(pairs, size, percent))
+    between = connected_components(_links_between(texts, neighbourhoods, near, size, percent))
 
     joined = between.select(F.col("node").alias("component"), F.col("component").alias("_outer"))
     rooted = classes.select("node", "n", "set_key", "doc").join(near, "node", "left")
