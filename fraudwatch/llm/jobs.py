@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudwatch.llm import mixing, neardup, packing, sharding, warc
+from fraudwatch.llm import chat, fingerprints, mixing, neardup, packing, sharding, warc
 from fraudwatch.llm.common import WORD_PATTERN, running_totals, hash_chunk, stored
 from fraudwatch.session import run_dir
 from fraudwatch.sources.tables import read_table
@@ -78,3 +78,32 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     pages = read_table(spark, root, "pages").select("page_id", "url", payload)
     archives = warc.write_archives(warc.link_repeats(pages), run_dir(spark, "archives"))
     return warc.read_archives(archives)
+
+
+def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they are.
+
+    The edit replaces the last quarter of the text by the start of the next document.
+    """
+    documents = read_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    sketched = documents.withColumn("sketch", fingerprints.sketch("text"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = fingerprints.with_next(sketched, "doc_id", ["text", "sketch"], parts)
+    rows = rows.withColumn("n_chars", F.length("text").cast("bigint"))
+    rows = rows.withColumn("_cut", F.floor(F.col("n_chars") / 4).cast("int"))
+    kept = F.substring("text", F.lit(1), F.length("text") - F.col("_cut"))
+    rows = rows.withColumn("_edited", F.concat(kept, F.substring("next_text", F.lit(1), F.col("_cut"))))
+    rows = rows.withColumn("_edited_sketch", fingerprints.sketch("_edited"))
+    return rows.select(
+        "doc_id", "n_chars", F.sha2("_edited", 256).alias("edited_sha256"),
+        fingerprints.as_text("sketch").alias("fingerprint"),
+        fingerprints.as_text("_edited_sketch").alias("edited_fingerprint"),
+        fingerprints.resemblance("sketch", "_edited_sketch").alias("near_edited"),
+        fingerprints.resemblance("sketch", "next_sketch").alias("near_next"),
+    )
+
+
+def format_conversations(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation as training text, once for each participant as the assistant."""
+    turns = read_table(spark, root, "conversations").withColumnRenamed("role", "speaker")
+    return chat.rotate_perspectives(turns)
