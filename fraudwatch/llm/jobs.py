@@ -7,13 +7,25 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudwatch.llm import chat, fingerprints, mixing, neardup, packing, sharding, warc
+from fraudwatch.llm import (
+    chat,
+    fingerprints,
+    langid,
+    mixing,
+    neardup,
+    nearvectors,
+    packing,
+    sharding,
+    toxicity,
+    warc,
+)
 from fraudwatch.llm.common import WORD_PATTERN, running_totals, hash_chunk, stored
 from fraudwatch.session import run_dir
 from fraudwatch.sources.tables import read_table
 
 SHARDS = 24
 MIX_WEIGHTS = (3.0, 1.0, 2.0)
+TOXIC_SCORE = 0.3
 
 
 def word_count(text: str) -> Column:
@@ -107,3 +119,40 @@ def format_conversations(spark: SparkSession, root: str) -> DataFrame:
     """Every conversation as training text, once for each participant as the assistant."""
     turns = read_table(spark, root, "conversations").withColumnRenamed("role", "speaker")
     return chat.rotate_perspectives(turns)
+
+
+def held_out() -> Column:
+    """Whether a document is kept from training, by its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def language_profiles(spark: SparkSession, root: str) -> langid.LanguageProfiles:
+    """Profiles of the languages of the documents that are not held out."""
+    return langid.learn_profiles(read_table(spark, root, "documents").where(~held_out()))
+
+
+def toxicity_model(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
+    """The toxicity classifier, fitted on labelled documents that are not held out."""
+    labels = read_table(spark, root, "labels").select("doc_id", "toxic")
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    return toxicity.learn_toxicity(documents.where(~held_out()).join(labels.where(~held_out()), "doc_id"))
+
+
+def identify_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, from its text alone."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    found = langid.identify_languages(documents, language_profiles(spark, root))
+    return found.select("doc_id", held_out().alias("held_out"), "guess.lang_pred", "guess.score")
+
+
+def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How toxic every document is, from its text alone, and the decision at 0.3."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(documents, toxicity_model(spark, root))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted)
+
+
+def link_near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings of one label whose cosine is at least 0.93."""
+    return nearvectors.link_near_vectors(read_table(spark, root, "embeddings"), cosine=0.93)

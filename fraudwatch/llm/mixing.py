@@ -167,3 +167,16 @@ def taken_words(
         "target": F.array(*[F.lit(s.target) for s in shares])[index],
     })
     return described.join(taken, "row").drop("row", "draw")
+
+
+def repeat_documents(
+    documents: DataFrame, size: Column, weights: tuple[float, ...], budget: float, repeats: float
+) -> DataFrame:
+    """The mix as whole documents: each stands in it as often as its words are taken, rounded.
+
+    Documents without words are left out.
+    """
+    packed = documents.select("doc_id", "source", size.alias("size"), F.struct(*documents.columns).alias("own"))
+    taken = taken_words(packed, F.col("size"), weights, budget, repeats)
+    copies = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
+    return taken.withColumn("copies", F.explode(F.array_repeat(F.lit(1), copies))).select("own.*")

@@ -217,3 +217,15 @@ def jaccard_components(documents: DataFrame, size: int = 5, percent: int = 80) -
     named = rooted.join(smallest, "component").select("n", "set_key", "component_id")
     out = signatures.drop("prefix").join(named, ["n", "set_key"], "left")
     return out.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def keep_one_of_each(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The documents without near copies: of each component, the one with the smallest id stays.
+
+    Documents without words are kept, and so are those with a null id. Rows of equal
+    id and text count as one; if one text of an id stays, its others do too.
+    """
+    parts = jaccard_components(documents, size, percent)
+    stays = F.max(F.col("doc_id") == F.col("component_id"))
+    dropped = parts.groupBy("doc_id").agg(stays.alias("_stays")).where("not _stays").select("doc_id")
+    return documents.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
