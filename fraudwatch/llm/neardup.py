@@ -61,7 +61,9 @@ def shingle_frequencies(documents: DataFrame, size: int) -> np.ndarray:
 
 def text_signatures(documents: DataFrame, size: int, percent: int) -> DataFrame:
     """(doc_id, text_key, n, set_key, prefix) of each text: its hash, and its set's size, 128-bit name and prefix."""
-    frequencies = shingle_frequencies(documents, size)
+    # A shingle's place in the global order: 20 bits of its frequency's logarithm, 44 of its hash.
+    levels = (np.log2(1 + shingle_frequencies(documents, size)) * (1 << 14)).astype(np.uint64) << np.uint64(44)
+    low = np.uint64((1 << 44) - 1)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,10 +71,10 @@ def text_signatures(documents: DataFrame, size: int, percent: int) -> DataFrame:
             for text in batch.column(2):
                 shingles = shingle_set(text.as_py(), size)
                 n = len(shingles)
-                order = np.lexsort((shingles, frequencies[_bins(shingles)]))
+                ordered = np.sort(levels[_bins(shingles)] | (shingles & low))
                 sizes.append(n)
                 keys.append(xxh3_128_digest(shingles.tobytes()))
-                prefixes.append(shingles[order[: n - -(-percent * n // 100) + 1]].view(np.int64))
+                prefixes.append(ordered[: n - -(-percent * n // 100) + 1].view(np.int64))
             columns = [pa.array(sizes, pa.int64()), pa.array(keys), pa.array(prefixes, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], names)
 
@@ -123,6 +125,36 @@ def _class_texts(documents: DataFrame, classes: DataFrame, nodes: DataFrame) ->
     return texts.join(wanted, same).select("node", "text").dropDuplicates(["node"])
 
 
+def _may_link(sizes: np.ndarray, prefixes: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which pairs of sets can be similar, from their prefixes.
+
+    Up to where the earlier of two prefixes ends, all shingles of both are known:
+    those that are not shared make the union larger and the intersection smaller.
+    """
+    prefixes = [np.asarray(p, np.int64).view(np.uint64) for p in prefixes]
+    ends = np.array([p[-1] for p in prefixes])
+    shared = _shared_counts(prefixes)
+    only = np.stack([np.searchsorted(p, ends, "right") for p in prefixes]) - shared
+    most = np.minimum(sizes[:, None] - only, sizes[None, :] - only.T)
+    return 100 * most >= percent * (most + only + only.T)
+
+
+def _possible_pairs(neighbourhoods: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The (hub, node) that their prefixes don't rule out."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = np.stack([batch.column(2).to_numpy(), batch.column(4).to_numpy()], axis=1)
+            both = zip(batch.column(3), batch.column(5))
+            kept = [bool(_may_link(n, [a.values.to_numpy(), b.values.to_numpy()], percent)[0, 1])
+                    for n, (a, b) in zip(sizes, both)]
+            yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
+
+    signed = classes.select("node", "n", "prefix")
+    pairs = neighbourhoods.join(signed, "node").join(signed.toDF("hub", "m", "other"), "hub")
+    return pairs.select("hub", "node", "n", "prefix", "m", "other").mapInArrow(check, "hub bigint, node bigint")
+
+
 def _linked_pairs(pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The (a, b) of (a, b, text, other) whose texts are similar."""
 
@@ -156,10 +188,8 @@ def _shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     return shared.astype(np.int64)
 
 
-def _links_between(
-    texts: DataFrame, neighbourhoods: DataFrame, components: DataFrame, size: int, percent: int
-) -> DataFrame:
-    """Links between members of a neighbourhood that lie in different components."""
+def _units_apart(neighbourhoods: DataFrame, components: DataFrame) -> DataFrame:
+    """(hub, _a, _b, node, component): members of unfinished neighbourhoods, dealt into pairs of blocks."""
     whole = neighbourhoods.union(neighbourhoods.select("hub", "hub").distinct())
     placed = whole.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     apart = placed.groupBy("hub").agg(
@@ -169,19 +199,36 @@ def _links_between(
     apart = apart.where("_low <> _high and _members > 2").select("hub", F.ceil(F.col("_members") / BLOCK).alias("_blocks"))
     rows = placed.join(apart, "hub").withColumn("_own", F.pmod(F.xxhash64("node"), "_blocks"))
     rows = rows.withColumn("_other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1)))
-    rows = rows.select("hub", F.least("_own", "_other").alias("_a"), F.greatest("_own", "_other").alias("_b"),
-                       "node", "component")
+    return rows.select(
+        "hub", F.least("_own", "_other").alias("_a"), F.greatest("_own", "_other").alias("_b"), "node", "component"
+    )
+
+
+def _possible_members(units: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``units`` that may link with one of another component."""
+
+    def check(members: pd.DataFrame) -> pd.DataFrame:
+        component = members["component"].to_numpy()
+        possible = _may_link(members["n"].to_numpy(), members["prefix"].tolist(), percent)
+        return members[(possible & (component[:, None] != component[None, :])).any(axis=1)][columns]
+
+    columns = ["hub", "_a", "_b", "node", "component"]
+    signed = units.join(classes.select("node", "n", "prefix"), "node").groupBy("hub", "_a", "_b")
+    return signed.applyInPandas(check, ", ".join(f"{c} bigint" for c in columns))
+
+
+def _links_between(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between components, from the members of each unit."""
 
-    def compare(members: pd.DataFrame) -> pd.DataFrame:
-        sets = [shingle_set(text, size) for text in members["text"]]
-        n, component = np.array([len(s) for s in sets]), members["component"].to_numpy()
+    def compare(unit: pd.DataFrame) -> pd.DataFrame:
+        sets = [shingle_set(text, size) for text in unit["text"]]
+        n, component = np.array([len(s) for s in sets]), unit["component"].to_numpy()
         shared = _shared_counts(sets)
         linked = 100 * shared >= percent * (n[:, None] + n[None, :] - shared)
         a, b = np.nonzero(np.triu(linked & (component[:, None] != component[None, :])))
         return pd.DataFrame({"a": component[a], "b": component[b]}).drop_duplicates()
 
-    units = rows.join(texts, "node").groupBy("hub", "_a", "_b")
-    return units.applyInPandas(compare, "a bigint, b bigint")
+    return members.join(texts, "node").groupBy("hub", "_a", "_b").applyInPandas(compare, "a bigint, b bigint")
 
 
 def jaccard_components(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -200,14 +247,15 @@ def jaccard_components(documents: DataFrame, size: int = 5, percent: int = 80) -
     classes = stored(classes.withColumn("node", F.monotonically_increasing_id()), "classes")
 
     neighbourhoods = stored(_neighbourhoods(classes.select("node", "n", "prefix"), percent), "neighbourhoods")
-    nodes = neighbourhoods.select("node").union(neighbourhoods.select("hub")).distinct()
+    pairs = stored(_possible_pairs(neighbourhoods, classes, percent), "possible_pairs")
+    nodes = pairs.select("node").union(pairs.select("hub")).distinct()
     texts = stored(_class_texts(documents, classes, nodes), "candidate_texts")
+    pairs = pairs.join(texts, "node").join(texts.toDF("hub", "other"), "hub")
+    near = connected_components(_linked_pairs(pairs.withColumnsRenamed({"hub": "a", "node": "b"}), size, percent))
 
-    others = texts.toDF("hub", "other")
-    pairs = neighbourhoods.join(texts, "node").join(others, "hub")
-    pairs = pairs.withColumnsRenamed({"hub": "a", "node": "b"})
-    near = connected_components(_linked_pairs(pairs, size, percent))
-    between = connected_components(_links_between(texts, neighbourhoods, near, size, percent))
+    members = stored(_possible_members(_units_apart(neighbourhoods, near), classes, percent), "possible_members")
+    texts = _class_texts(documents, classes, members.select("node").distinct())
+    between = connected_components(_links_between(members, texts, size, percent))
 
     joined = between.select(F.col("node").alias("component"), F.col("component").alias("_outer"))
     rooted = classes.select("node", "n", "set_key", "doc").join(near, "node", "left")
