@@ -148,6 +148,7 @@ def solve_patterns(counts: dict[int, int], window: int = WINDOW, units: int = 12
     Lengths are rounded up to ``window / units`` tokens for the solver, so a solved
     combination always fits; the exact lengths then fill it from the longest down.
     """
+    units = min(units, window)
     unit = window // units
     left = np.zeros(window + 1, np.int64)
     for length, count in counts.items():
