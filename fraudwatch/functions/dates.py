@@ -32,10 +32,10 @@ def parse_transaction_time(c: Column | str) -> Column:
     error when the rows are computed, so a corrupt export never trains a model.
     """
     c = _col(c)
-    parsed = F.to_timestamp_ntz(c, F.lit("yyyy-MM-dd HH:mm:ss"))
+    parsed = F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
     return (
         F.when(c.isNull(), F.lit(None).cast("timestamp_ntz"))
-        .when(c.rlike(TIMESTAMP_PATTERN), parsed)
+        .when(c.rlike(TIMESTAMP_PATTERN) & parsed.isNotNull(), parsed)
         .otherwise(F.raise_error(F.concat(F.lit("malformed transaction time: "), c)))
     )
 

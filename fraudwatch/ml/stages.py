@@ -82,14 +82,13 @@ class TransactionEncoderModel(Model, _EncoderParams, DefaultParamsReadable, Defa
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         as_of = self.getOrDefault("asOf")
-        levels = self.getOrDefault("categoryLevels")
         rows = parsed_inputs(dataset)
         rows = encoding.attach_rates(rows, encoding.rates_from_encoders(self.encoders))
         rows = encoding.attach_gender_code(rows, encoding.gender_from_encoders(self.encoders))
         derived = {
             "age": holder_age("_dob_date", as_of),
             **calendar_parts("_trans_time"),
-            **encoding.one_hot_fixed(levels),
+            **encoding.one_hot_fixed(),
         }
         return rows.withColumns(derived).drop("_dob_date", "_trans_time")
 

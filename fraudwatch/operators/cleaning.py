@@ -97,6 +97,15 @@ def parse_rows(df: DataFrame) -> DataFrame:
     )
 
 
+def check_times(rows: DataFrame) -> None:
+    """Fail if any transaction time is malformed, whatever else its row holds.
+
+    Spark drops implausible rows before it parses their times. This scan reads the
+    time column alone, so the main job keeps its filters in the scan.
+    """
+    rows.agg(F.max(parse_transaction_time("trans_date_trans_time"))).collect()
+
+
 def keep_plausible(parsed: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Rows whose amount, birth date and coordinates are present and plausible."""
     return parsed.where(rules.keep_predicate(F.col("dob"), as_of))

@@ -112,14 +112,9 @@ def one_hot_columns(levels: list[str], source: str = "category") -> dict[str, Co
     return {f"{source}_{lvl}": F.col(source).eqNullSafe(F.lit(lvl)).cast("int") for lvl in levels[1:]}
 
 
-def one_hot_fixed(levels: list[str], source: str = "category") -> dict[str, Column]:
-    """The standard 13 category indicators, each 1 only for a level the fitted vocabulary holds."""
-    fitted = set(sorted(levels)[1:])
-    out = {}
-    for lvl in CATEGORY_LEVELS[1:]:
-        hit = F.col(source).eqNullSafe(F.lit(lvl)) if lvl in fitted else F.lit(False)
-        out[f"{source}_{lvl}"] = hit.cast("int")
-    return out
+def one_hot_fixed(source: str = "category") -> dict[str, Column]:
+    """The standard 13 category indicators: 1 where the category is the level, else 0."""
+    return {f"{source}_{lvl}": F.col(source).eqNullSafe(F.lit(lvl)).cast("int") for lvl in CATEGORY_LEVELS[1:]}
 
 
 def encoder_table(labelled: DataFrame) -> DataFrame:
@@ -154,8 +149,8 @@ def gender_from_encoders(encoders: DataFrame) -> DataFrame:
 def encoding_coverage(requests: DataFrame, labelled: DataFrame) -> DataFrame:
     """Per upload file and encoded column: rows, nulls, unseen values and distinct unseen values.
 
-    Request values are unpivoted once, then matched against the distinct
-    vocabulary of the labelled rows with a left join.
+    Request values are unpivoted and counted per file first, so a value that most
+    rows share is one row when it meets the vocabulary of the labelled rows.
     """
     cols = ["merchant", "city", "state", "job", "zip", "category", "gender"]
 
@@ -164,14 +159,14 @@ def encoding_coverage(requests: DataFrame, labelled: DataFrame) -> DataFrame:
         return df.select(*extra, F.explode(entries).alias("e")).select(*extra, "e.column_name", "e.value")
 
     vocab = unpivot(labelled).where(F.col("value").isNotNull()).distinct().withColumn("_seen", F.lit(True))
-    req = unpivot(requests, "upload_name")
+    req = unpivot(requests, "upload_name").groupBy("upload_name", "column_name", "value").count()
     joined = req.join(vocab, ["column_name", "value"], "left")
     unseen = F.col("value").isNotNull() & F.col("_seen").isNull()
     return joined.groupBy("upload_name", "column_name").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.count_if(F.col("value").isNull()).cast("bigint").alias("nulls"),
-        F.count_if(unseen).cast("bigint").alias("unseen"),
-        F.count_distinct(F.when(unseen, F.col("value"))).cast("bigint").alias("distinct_unseen"),
+        F.sum("count").alias("rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("count")).otherwise(0)).alias("nulls"),
+        F.sum(F.when(unseen, F.col("count")).otherwise(0)).alias("unseen"),
+        F.count_if(unseen).cast("bigint").alias("distinct_unseen"),
     )
 
 

@@ -79,16 +79,14 @@ def _sql_features(rows_sql: str, fit_sql: str) -> str:
     )
     joins = "\n".join(f"LEFT JOIN m_{k} ON p.{k} = m_{k}.k" for k in RATE_KEYS)
     onehot = ", ".join(
-        f"CASE WHEN p.category = '{lvl}' AND '{lvl}' IN (SELECT category FROM lv) "
-        f"AND (SELECT min(category) FROM lv) < '{lvl}' THEN 1 ELSE 0 END AS {col}"
+        f"CASE WHEN p.category = '{lvl}' THEN 1 ELSE 0 END AS {col}"
         for lvl, col in zip(CATEGORY_LEVELS[1:], CATEGORY_COLUMNS)
     )
     cal = _sql_calendar("p.trans_date_trans_time")
     return f"""
 WITH {rates},
 g AS (SELECT gender, (row_number() OVER (ORDER BY gender) - 1)::INTEGER AS code
-      FROM (SELECT DISTINCT gender FROM ({fit_sql}) WHERE gender IS NOT NULL)),
-lv AS (SELECT DISTINCT category FROM ({fit_sql}) WHERE category IS NOT NULL)
+      FROM (SELECT DISTINCT gender FROM ({fit_sql}) WHERE gender IS NOT NULL))
 SELECT p.source, p.row_id, p.amt, g.code AS gender_code, p.lat, p.long, p.city_pop, p.merch_lat, p.merch_long,
        m_merchant.r AS merchant_rate, {onehot},
        m_city.r AS city_rate, m_state.r AS state_rate, m_job.r AS job_rate,

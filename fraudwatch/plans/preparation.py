@@ -31,7 +31,9 @@ def tagged_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def cleaned_rows(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Distinct, plausible labelled rows with parsed dob and transaction time."""
-    return cleaning.clean(cleaning.drop_duplicates(tagged_rows(spark, root)), as_of)
+    rows = tagged_rows(spark, root)
+    cleaning.check_times(rows)
+    return cleaning.clean(cleaning.drop_duplicates(rows), as_of)
 
 
 # ---------------------------------------------------------------- union / rename
@@ -233,6 +235,7 @@ def clean_transactions(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_O
     built on it.
     """
     out = out_dir or run_dir(spark, "clean_transactions")
+    cleaning.check_times(tagged_rows(spark, root))
     _write_cleaning_outputs(spark, root, out, as_of, profile=True)
     return spark.read.parquet(f"{out}/cleaned")
 

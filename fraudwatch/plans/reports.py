@@ -186,7 +186,8 @@ def one_hot_category(spark: SparkSession, root: str) -> DataFrame:
     levels = encoding.category_levels(cleaned_rows(spark, root))
     requests = score_requests(spark, root).select("upload_name", "trans_num", "category")
     return requests.select("upload_name", "trans_num", "category",
-                           *[v.alias(k) for k, v in encoding.one_hot_fixed(levels).items()])
+                           *[(v if k.removeprefix("category_") in levels else F.lit(0)).alias(k)
+                             for k, v in encoding.one_hot_fixed().items()])
 
 
 ONE_HOT_CATEGORY_SQL = (

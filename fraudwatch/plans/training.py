@@ -422,7 +422,9 @@ def train_oversampled_boosted_trees(spark: SparkSession, root: str) -> DataFrame
     balanced = materialise(oversampling.smote(_as_array(filler.transform(train))))
     n = balanced.count()
     vectors = balanced.select(array_to_vector("features").alias("features"), LABEL)
-    model = models.boosted_trees().fit(sized(vectors, n, spread=True))
+    # Large leaves and few features a split keep trees from telling synthetic rows by their fractions.
+    trees = models.boosted_trees(feature_subset="sqrt", min_instances=100)
+    model = trees.fit(sized(vectors, n, spread=True))
     fitted = PipelineModel(stages=[filler, assembler(), model])
     with_encoder(prep.encoder, fitted).write().overwrite().save(
         f"{run_dir(spark, 'train_oversampled_boosted_trees')}/model")

@@ -153,7 +153,6 @@ LOCAL_NAMES: dict[str, str] = {
     "is_fraud": "Indicateur_fraude",
     "lat": "Latitude_titulaire",
     "long": "Longitude_titulaire",
-    "index": "Identificateur_unique",
     "cc_num": "Num_carte_credit",
     "trans_num": "Numero_transaction",
     "amt": "Montant_transaction",

@@ -33,7 +33,7 @@ def test_lookups_are_broadcast_to_the_requests(spark, data_dir):
     assert "SortMergeJoin" not in text
 
 
-def test_store_fingerprint_follows_the_data(spark, data_dir):
+def test_runs_are_published_by_the_data_they_are_for(spark, data_dir):
     a = store.fingerprint(spark, os.path.join(data_dir, "sf0.001"))
     assert a == store.fingerprint(spark, os.path.join(data_dir, "sf0.001"))
     assert a != store.fingerprint(spark, os.path.join(data_dir, "odd"))
