@@ -33,8 +33,9 @@ def unit_vectors(column: pa.Array) -> list[np.ndarray | None]:
     for value in column:
         own = value.as_py()
         vector = np.array([np.nan if x is None else x for x in own], float) if own else np.zeros(1)
-        length = np.linalg.norm(vector / peak) * peak if np.isfinite(peak := np.abs(vector).max()) and peak else 0.0
-        out.append(vector / length if length else None)
+        peak = np.abs(vector).max()
+        scaled = vector / peak if np.isfinite(peak) and peak else None
+        out.append(None if scaled is None else scaled / np.linalg.norm(scaled))
     return out
 
 
@@ -87,32 +88,49 @@ def _linked(pairs: DataFrame, cosine: float) -> DataFrame:
     return pairs.select("a", "b", "left", "right").mapInArrow(compare, "a bigint, b bigint")
 
 
+def _vector_classes(vectors: DataFrame) -> DataFrame:
+    """(label, embedding, row, first, copies): one row per label and equal vector that can link."""
+    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    usable &= F.exists("embedding", lambda x: x != 0) & F.col("label").isNotNull()
+    classes = vectors.where(usable).groupBy("label", "embedding").agg(
+        F.min("vec_id").alias("first"), F.count("*").alias("copies")
+    )
+    return classes.withColumn("row", F.monotonically_increasing_id())
+
+
 def link_near_vectors(vectors: DataFrame, cosine: float = 0.93, directions: int = DIRECTIONS) -> DataFrame:
     """(vec_id, n_links, component_id, kept) of each row of (vec_id, embedding, label).
 
     Rows link when their labels are equal and not null, their vectors equally long,
     and the cosine is at least ``cosine``. Vectors that are null, zero or hold null
     or non-finite numbers link with nothing. Rows that repeat an id count singly.
+    Equal vectors are searched for once, however often they occur.
     """
-    rows = vectors.select("vec_id", "embedding", F.col("label").cast("int").alias("label"))
-    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "vectors")
-    tails = stored(_tails(rows.where("label is not null"), directions), "tails")
+    vectors = vectors.select("vec_id", "embedding", F.col("label").cast("int").alias("label"))
+    classes = stored(_vector_classes(vectors), "vector_classes")
+    tails = stored(_tails(classes, directions), "tails")
 
     key = ["label", "size", "direction"]
     one, two = tails.withColumnsRenamed({"row": "a", "place": "x"}), tails.withColumnsRenamed({"row": "b", "place": "y"})
     met = one.join(two, key).where((F.col("a") < F.col("b")) & (F.abs(F.col("x") - F.col("y")) <= WINDOW))
     often = met.groupBy("a", "b").count().where(F.col("count") >= least_collisions(cosine, directions))
-    left = rows.select(F.col("row").alias("a"), F.col("embedding").alias("left"))
-    right = rows.select(F.col("row").alias("b"), F.col("embedding").alias("right"))
+    left = classes.select(F.col("row").alias("a"), F.col("embedding").alias("left"))
+    right = classes.select(F.col("row").alias("b"), F.col("embedding").alias("right"))
     links = stored(_linked(often.join(left, "a").join(right, "b"), cosine), "vector_links")
 
-    ends = links.select(F.col("a").alias("row")).union(links.select("b"))
-    counts = ends.groupBy("row").agg(F.count("*").alias("n_links"))
+    ends = links.union(links.select("b", "a")).toDF("row", "other")
+    partners = ends.join(classes.select(F.col("row").alias("other"), "copies"), "other")
+    partners = partners.groupBy("row").agg(F.sum("copies").alias("partners"))
     parts = connected_components(links).withColumnRenamed("node", "row")
-    placed = rows.select("row", "vec_id").join(counts, "row", "left").join(parts, "row", "left")
-    placed = stored(placed.withColumn("component", F.coalesce("component", "row")), "vector_components")
-    smallest = placed.groupBy("component").agg(F.min("vec_id").alias("component_id"))
-    return placed.join(smallest, "component").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"), "component_id",
-        F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"),
+    placed = classes.join(partners, "row", "left").join(parts, "row", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "row"))
+    smallest = placed.groupBy("component").agg(F.min("first").alias("component_id"))
+    n_links = F.col("copies") - 1 + F.coalesce("partners", F.lit(0))
+    named = placed.join(smallest, "component").select("label", "embedding", n_links.alias("n_links"), "component_id")
+
+    found = vectors.join(named, ["label", "embedding"], "left")
+    component = F.coalesce("component_id", "vec_id")
+    return found.select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"), component.alias("component_id"),
+        F.col("vec_id").eqNullSafe(component).alias("kept"),
     )

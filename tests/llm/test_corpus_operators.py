@@ -159,6 +159,17 @@ def test_near_vectors_reach_the_recall(spark):
     assert 0.9 * near <= sum(links.values()) <= near and all(links[i] == 0 for i in (900, 901, 902, 903))
 
 
+def test_equal_vectors_link_with_each_other_and_share_their_links(spark):
+    one, near, far = [1.0, 0.0, 0.5], [1.0, 0.01, 0.5], [-1.0, 2.0, 0.0]
+    rows = [(5, one, 1), (3, one, 1), (9, one, 1), (7, near, 1), (2, far, 1), (1, one, 2), (4, [], 1), (6, None, 1),
+            (8, [1.0, None, 0.5], 1), (8, [1.0, None, 0.5], 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").withColumn("copies", F.lit("x"))
+    found = [tuple(r) for r in nearvectors.link_near_vectors(table).orderBy("vec_id").collect()]
+    alone = [(i, 0, i, True) for i in (1, 2, 4, 6, 8, 8)]
+    assert found == sorted([*alone, (3, 3, 3, True), (5, 3, 3, False), (7, 3, 3, False), (9, 3, 3, False)])
+    assert nearvectors.link_near_vectors(table.limit(0)).count() == 0
+
+
 def test_models_on_held_out_texts(spark):
     draw = random.Random(2)
     stems = {"aa": ["der", "und", "nicht", "ein"], "bb": ["the", "and", "with", "from"]}
