@@ -4,7 +4,8 @@ Only the histogram of piece lengths is solved on the Spark driver; its size is
 the window's, whatever the corpus. Combinations of up to three lengths that fill a
 window are enumerated, repeat counts that best reproduce the histogram are solved
 and rounded down, and the pieces left over are packed greedily, largest first.
-Every piece then finds its sequence from its length and its rank at that length.
+Every piece then finds its sequence, and its offset there, from its length and its
+rank at that length.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
 from fraudwatch.llm.common import hash_chunk, running_totals, stored
@@ -213,34 +213,35 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     patterns = solve_patterns(counts, window)
     # For each length, its pieces in order of rank fill the patterns one after another.
-    runs: dict[int, list[tuple[int, int, int]]] = {}
+    runs: dict[int, list[tuple[int, int, int, int]]] = {}
     used: dict[int, int] = {}
     sequence = 0
     for pattern in patterns:
+        filled = 0
         for length, many in pattern.parts:
-            runs.setdefault(length, []).append((used.get(length, 0), sequence, many))
+            runs.setdefault(length, []).append((used.get(length, 0), sequence, many, filled))
             used[length] = used.get(length, 0) + many * pattern.repeats
+            filled += length * many
         sequence += pattern.repeats
     tables = {length: np.array(own, np.int64).T for length, own in runs.items()}
 
-    def find(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    def find(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for lengths, ranks in batches:
-            out = np.empty(len(lengths), np.int64)
+            out = np.empty((len(lengths), 2), np.int64)
             for length, at in lengths.groupby(lengths.values).indices.items():
-                first, base, many = tables[length]
+                first, base, many, filled = tables[length]
                 own = ranks.values[at]
                 run = np.searchsorted(first, own, "right") - 1
-                out[at] = base[run] + (own - first[run]) // many[run]
-            yield pd.Series(out)
+                repeat, copy = np.divmod(own - first[run], many[run])
+                out[at, 0] = base[run] + repeat
+                out[at, 1] = filled[run] + copy * length
+            yield pd.DataFrame(out, columns=["sequence_id", "offset"])
 
     keyed = pieces.withColumns({"_draw": F.xxhash64("doc_id", "start", "ids_crc32"), "_one": F.lit(1)})
     keyed = keyed.withColumn("_chunk", hash_chunk("_draw"))
     ranked = running_totals(keyed, "length", "_chunk", ["_draw"], "_one", "_rank")
-    placed = ranked.withColumn("sequence_id", F.pandas_udf(find, "bigint")("length", "_rank"))
-    order = [F.desc("length"), "_rank"]
-    before = Window.partitionBy("sequence_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.coalesce(F.sum("length").over(before), F.lit(0)).cast("bigint")
-    return placed.withColumn("offset", offset).drop("_draw", "_one", "_chunk", "_rank")
+    placed = ranked.withColumn("_place", F.pandas_udf(find, "sequence_id bigint, offset bigint")("length", "_rank"))
+    return placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
 
 
 def pack_documents(

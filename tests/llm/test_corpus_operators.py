@@ -91,6 +91,11 @@ def test_packing_places_every_token_once(spark):
     cut = sorted((d, s, ids[s : s + 64]) for d, ids in expected for s in range(0, len(ids), 64))
     assert sorted((r["doc_id"], r["start"], r["ids"]) for r in rows) == cut
     assert all(zlib.crc32(np.array(r["ids"], "<u4").tobytes()) == r["ids_crc32"] for r in rows)
+    ends = {}
+    for r in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert r["offset"] == ends.get(r["sequence_id"], 0)
+        ends[r["sequence_id"]] = r["offset"] + r["length"]
+    assert max(ends.values()) <= 64
     whole = packing.assemble_sequences(placed, window=64).collect()
     assert all(len(r["ids"]) == 64 for r in whole)
 
