@@ -24,6 +24,7 @@ JOBS = {
     "count_duplicates": preparation.count_duplicates,
     "drop_duplicates": preparation.drop_duplicates,
     "flag_anomalies": preparation.flag_anomalies,
+    "export_without_identifiers": preparation.export_without_identifiers,
     "invalid_transactions": preparation.invalid_transactions,
     "clean_transactions": preparation.clean_transactions,
     "duplicate_key_conflicts": preparation.duplicate_key_conflicts,
@@ -37,6 +38,7 @@ JOBS = {
     "fraud_rate_by_weekday": reports.fraud_rate_by_weekday,
     "fraud_rate_by_age_band": reports.fraud_rate_by_age_band,
     "merchant_fraud_ranking": reports.merchant_fraud_ranking,
+    "merchant_category_drift": reports.merchant_category_drift,
     "class_balance": reports.class_balance,
     "label_histogram": reports.label_histogram,
     "target_means": reports.target_means,

@@ -9,6 +9,9 @@ from pyspark.sql import types as T
 # Columns that identify the holder or the transaction and play no part in the model.
 PERSONAL_COLUMNS = ["first", "last", "street", "cc_num", "trans_num", "unix_time"]
 
+# Columns that identify the holder or a single payment, alone or together.
+IDENTIFYING_COLUMNS = [*PERSONAL_COLUMNS, "zip", "lat", "long", "dob"]
+
 
 def drop_columns(df: DataFrame, columns: list[str] = PERSONAL_COLUMNS) -> DataFrame:
     """The frame without the given columns; names it lacks are ignored."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudwatch.functions.dates import calendar_parts, holder_age, parse_birth_date, parse_transaction_time
-from fraudwatch.operators import cleaning, profiling
+from fraudwatch.operators import cleaning, columns, profiling
 from fraudwatch.schema import DATA_COLUMNS, DEFAULT_AS_OF, LABELLED_SCHEMA
 from fraudwatch.session import run_dir
 from fraudwatch.sources.tables import tag_source
@@ -163,6 +163,32 @@ SQL_FLAG_EXPR = (
 
 FLAG_ANOMALIES_SQL = f"SELECT source, row_id, {SQL_FLAG_EXPR} AS flag_aberrant FROM ({TAGGED_ROWS_SQL})"
 
+
+def export_without_identifiers(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Labelled rows to share outside the fraud team, also written under the shared folder.
+
+    Columns that identify a holder or a payment are dropped, the birth date gives
+    way to the age, and the flag for implausible rows is 0 or 1.
+    """
+    rows = cleaning.flag_anomalies(tagged_rows(spark, root), as_of)
+    rows = rows.withColumn("age", holder_age(parse_birth_date("dob"), as_of))
+    shared = columns.booleans_to_int(columns.drop_columns(rows, columns.IDENTIFYING_COLUMNS))
+    path = f"{run_dir(spark, 'export_without_identifiers')}/transactions"
+    shared.select(EXPORTED_COLUMNS).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+EXPORTED_COLUMNS = [
+    "source", "row_id", *[c for c in DATA_COLUMNS if c not in columns.IDENTIFYING_COLUMNS], "age", "flag_aberrant",
+]
+EXPORT_WITHOUT_IDENTIFIERS_SQL = f"""
+SELECT source, row_id, trans_date_trans_time, merchant, category, amt, gender, city, state, city_pop, job,
+       merch_lat, merch_long, is_fraud,
+       floor(datediff('day', {_sql_dob()}, DATE '{DEFAULT_AS_OF}') / 365)::INTEGER AS age,
+       {SQL_FLAG_EXPR}::INTEGER AS flag_aberrant
+FROM ({TAGGED_ROWS_SQL})
+"""
+
 _SQL_KEEP = (
     f"coalesce(NOT isnan(amt) AND amt > 0, false) AND coalesce(dob > {_SQL_CUTOFF}, false) "
     f"AND {_sql_in('lat', 90)} AND {_sql_in('long', 180)} "

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from fraudwatch.operators import encoding, profiling
 from fraudwatch.operators.sampling import rank_by
@@ -82,6 +83,45 @@ FROM (SELECT merchant, count(*)::BIGINT AS transactions, sum(is_fraud)::BIGINT A
 """
 
 
+def merchant_category_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How each merchant's category mix and fraud rate moved from history to holdout.
+
+    ``mix_distance`` is 0 for equal mixes and 1 for mixes without a common category.
+    """
+    rows = cleaned_rows(spark, root).where(F.col("merchant").isNotNull())
+    periods = ("history", "holdout")
+    counts = rows.groupBy("merchant", "category").agg(*[
+        F.count_if(F.col("source") == p).alias(f"{p}_rows") for p in periods
+    ], *[F.sum(F.when(F.col("source") == p, F.col("is_fraud"))).alias(f"{p}_frauds") for p in periods])
+    whole = Window.partitionBy("merchant")
+    shares = {p: F.try_divide(f"{p}_rows", F.sum(f"{p}_rows").over(whole)) for p in periods}
+    moved = counts.withColumn("_moved", F.abs(shares["holdout"] - shares["history"]))
+    totals = moved.groupBy("merchant").agg(
+        *[F.sum(f"{p}_rows").alias(f"{p}_rows") for p in periods],
+        *[F.try_divide(F.sum(f"{p}_frauds"), F.sum(f"{p}_rows")).alias(f"{p}_fraud_rate") for p in periods],
+        (F.sum("_moved") / 2).alias("mix_distance"),
+    )
+    change = F.col("holdout_fraud_rate") - F.col("history_fraud_rate")
+    return totals.select("merchant", "history_rows", "holdout_rows", "history_fraud_rate", "holdout_fraud_rate",
+                         change.alias("fraud_rate_change"), "mix_distance")
+
+
+MERCHANT_CATEGORY_DRIFT_SQL = f"""
+WITH clean AS (SELECT * FROM {_CLEAN} WHERE merchant IS NOT NULL),
+totals AS (
+    SELECT merchant, count(*) FILTER (source = 'history') AS h, count(*) FILTER (source = 'holdout') AS o,
+           avg(is_fraud) FILTER (source = 'history') AS hr, avg(is_fraud) FILTER (source = 'holdout') AS hor
+    FROM clean GROUP BY merchant),
+mixes AS (
+    SELECT merchant, category, count(*) FILTER (source = 'history') AS ch, count(*) FILTER (source = 'holdout') AS co
+    FROM clean GROUP BY merchant, category)
+SELECT merchant, any_value(h) AS history_rows, any_value(o) AS holdout_rows, any_value(hr) AS history_fraud_rate,
+       any_value(hor) AS holdout_fraud_rate, any_value(hor - hr) AS fraud_rate_change,
+       CASE WHEN any_value(h) > 0 AND any_value(o) > 0 THEN sum(abs(co / o - ch / h)) / 2 END AS mix_distance
+FROM mixes JOIN totals USING (merchant) GROUP BY merchant
+"""
+
+
 def class_balance(spark: SparkSession, root: str) -> DataFrame:
     """Rows and share per fraud label, largest class first."""
     return profiling.class_balance(cleaned_rows(spark, root))

@@ -17,9 +17,11 @@ from __future__ import annotations
 
 import logging
 import math
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +44,8 @@ ROWS_PER_PARTITION = 500_000
 SPREAD_PARTITIONS = 8
 SMALL_PARTITION_ROWS = 12_500
 
+SCORE_SCHEMA = "setting_id INT, fold INT, f1 DOUBLE"
+
 log = logging.getLogger(__name__)
 
 
@@ -280,35 +284,61 @@ def _setting_classifier(s: dict):
     )
 
 
+def _finished_scores(spark: SparkSession, progress: str | None) -> dict[tuple[int, int], float]:
+    if progress is None:
+        return {}
+    try:
+        rows = spark.read.schema(SCORE_SCHEMA).parquet(progress).collect()
+    except AnalysisException:  # nothing has been stored yet
+        return {}
+    return {(r["setting_id"], r["fold"]): r["f1"] for r in rows}
+
+
 def search_settings(spark: SparkSession, root: str, grid: DataFrame, parallelism: int = 16,
-                    folds: list[FoldData] | None = None) -> DataFrame:
+                    folds: list[FoldData] | None = None, progress: str | None = None) -> DataFrame:
     """Mean fraud-class F1 over three folds for every setting of ``grid``; the best is flagged.
 
     The grid holds one row per setting (setting_id, max_depth, learning_rate,
     n_estimators, subsample, colsample_bytree); it is small and bounded, so it
-    is read to the driver to schedule the fits.
+    is read to the driver to schedule the fits. Settings that differ only in their
+    number of trees share one fit. Each fit's scores are stored under ``progress``,
+    if given, and a search that finds some there goes on with the rest.
     """
     owned = folds is None
     if owned:
         rows = fold_assignments(spark, root)
         folds = [fold_data(rows, f) for f in range(3)]
     settings = [r.asDict() for r in grid.orderBy("setting_id").collect()]
-    tasks = [(s, fd) for s in settings for fd in folds]
+    scores = _finished_scores(spark, progress)
+    shared: dict[tuple, list[dict]] = {}
+    for s in settings:
+        for fd in folds:
+            if (s["setting_id"], fd.fold) not in scores:
+                same = tuple(s[c] for c in ("max_depth", "learning_rate", "subsample", "colsample_bytree"))
+                shared.setdefault((*same, fd.fold), []).append(s)
+    by_fold = {fd.fold: fd for fd in folds}
 
     def run(task):
-        s, fd = task
-        model = _setting_classifier(s).fit(fd.fit_rows)
-        f1 = _ratios(_fold_counts(model, fd.held_out))[2]
-        log.info("setting %s fold %s: f1 %.4f", s["setting_id"], fd.fold, f1)
-        return s["setting_id"], fd.fold, f1
+        (*_, fold), members = task
+        fd = by_fold[fold]
+        model = _setting_classifier(max(members, key=lambda s: s["n_estimators"])).fit(fd.fit_rows)
+        found = []
+        for s in members:
+            f1 = _ratios(_fold_counts(models.first_trees(model, int(s["n_estimators"])), fd.held_out))[2]
+            log.info("setting %s fold %s: f1 %.4f", s["setting_id"], fold, f1)
+            found.append((int(s["setting_id"]), fold, f1))
+        if progress is not None:
+            spark.createDataFrame(found, SCORE_SCHEMA).coalesce(1).write.parquet(f"{progress}/part={uuid.uuid4().hex}")
+        return found
 
     with ThreadPoolExecutor(max(1, parallelism)) as pool:
-        scores = list(pool.map(run, tasks))
+        for found in pool.map(run, shared.items()):
+            scores.update({(sid, fold): f1 for sid, fold, f1 in found})
     if owned:
         release(folds)
     f1_by_setting: dict[int, list[float]] = {}
-    for sid, _, f1 in scores:
-        f1_by_setting.setdefault(sid, []).append(f1)
+    for s in settings:
+        f1_by_setting[s["setting_id"]] = [scores[s["setting_id"], fold] for fold in sorted(by_fold)]
     means = {sid: sum(v) / len(v) for sid, v in f1_by_setting.items()}
     best = min(means, key=lambda sid: (-means[sid], sid)) if means else None
     out = [
@@ -341,14 +371,15 @@ def holdout_metrics(model: PipelineModel, test: DataFrame) -> dict:
 
 
 def train_and_evaluate(spark: SparkSession, root: str, grid: DataFrame | None = None,
-                       out_dir: str | None = None, parallelism: int = 16) -> DataFrame:
+                       out_dir: str | None = None, parallelism: int = 16, progress: str | None = None) -> DataFrame:
     """The full training run, written under ``out_dir``.
 
     Splits the feature rows, cross-validates the default model (``folds`` and
     ``fold_summary``), searches the grid (``grid``), fits the default and the
     best setting on all train rows, reports both on the test rows (``report``,
     the result), and saves the tuned model with its encoder (``model``) and its
-    feature importances (``importance``, ``top_features``).
+    feature importances (``importance``, ``top_features``). ``progress`` is where
+    an interrupted search left its scores, see :func:`search_settings`.
     """
     out = out_dir or run_dir(spark, "train_and_evaluate")
     grid = grid if grid is not None else tuning_grid(spark, root)
@@ -357,7 +388,7 @@ def train_and_evaluate(spark: SparkSession, root: str, grid: DataFrame | None =
     shared = [fold_data(rows, f) for f in range(3)]
     fold_metrics = cross_validate(spark, root, out_dir=f"{out}/cv", folds=shared)
     summarise_folds(fold_metrics).write.mode("overwrite").parquet(f"{out}/fold_summary")
-    searched = search_settings(spark, root, grid, parallelism, folds=shared)
+    searched = search_settings(spark, root, grid, parallelism, folds=shared, progress=progress)
     release(shared)
     searched.write.mode("overwrite").parquet(f"{out}/grid")
     best = spark.read.parquet(f"{out}/grid").where("best").collect()

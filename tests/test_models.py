@@ -104,3 +104,22 @@ def test_boosted_trees_rank_held_out_fraud_well(spark, data_dir):
     auc = metrics.exact_auc(scored.withColumn("g", F.lit(1)), ["g"], "is_fraud", "fraud_probability").collect()[0]
     assert auc["positives"] > 0 and auc["auc"] >= 0.8
     assert scored.where((F.col("fraud_probability") >= 0.5) != (F.col("fraud_prediction") == 1)).count() == 0
+
+
+def test_search_shares_fits_and_resumes(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    columns = "setting_id int, max_depth int, learning_rate double, n_estimators int, subsample double, colsample_bytree double"
+    grid = spark.createDataFrame([(1, 3, 0.3, 2, 0.8, 0.8), (2, 3, 0.3, 5, 0.8, 0.8)], columns)
+    rows = training.fold_assignments(spark, root)
+    folds = [training.fold_data(rows, f) for f in range(3)]
+    setting = grid.where("setting_id = 1").first().asDict()
+    alone = training._setting_classifier(setting).fit(folds[0].fit_rows)
+    longer = training._setting_classifier({**setting, "n_estimators": 5}).fit(folds[0].fit_rows)
+    short = models.first_trees(longer, 2)
+    assert same_rows(models.score_vectors(alone, folds[0].held_out).select("row_id", "fraud_probability"),
+                     models.score_vectors(short, folds[0].held_out).select("row_id", "fraud_probability"))
+    first = training.search_settings(spark, root, grid, folds=folds, progress=f"{scratch}/search").collect()
+    assert spark.read.parquet(f"{scratch}/search").count() == 6
+    assert training.search_settings(spark, root, grid, folds=folds, progress=f"{scratch}/search").collect() == first
+    assert spark.read.parquet(f"{scratch}/search").count() == 6
+    training.release(folds)

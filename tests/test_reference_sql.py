@@ -14,6 +14,7 @@ CASES = [
     (preparation.count_duplicates, preparation.COUNT_DUPLICATES_SQL),
     (preparation.drop_duplicates, preparation.DROP_DUPLICATES_SQL),
     (preparation.flag_anomalies, preparation.FLAG_ANOMALIES_SQL),
+    (preparation.export_without_identifiers, preparation.EXPORT_WITHOUT_IDENTIFIERS_SQL),
     (preparation.invalid_transactions, preparation.INVALID_TRANSACTIONS_SQL),
     (preparation.clean_transactions, preparation.CLEAN_TRANSACTIONS_SQL),
     (preparation.duplicate_key_conflicts, preparation.DUPLICATE_KEY_CONFLICTS_SQL),
@@ -27,6 +28,7 @@ CASES = [
     (reports.fraud_rate_by_weekday, reports.FRAUD_RATE_BY_WEEKDAY_SQL),
     (reports.fraud_rate_by_age_band, reports.FRAUD_RATE_BY_AGE_BAND_SQL),
     (reports.merchant_fraud_ranking, reports.MERCHANT_FRAUD_RANKING_SQL),
+    (reports.merchant_category_drift, reports.MERCHANT_CATEGORY_DRIFT_SQL),
     (reports.class_balance, reports.CLASS_BALANCE_SQL),
     (reports.label_histogram, reports.LABEL_HISTOGRAM_SQL),
     (reports.target_means, reports.TARGET_MEANS_SQL),
