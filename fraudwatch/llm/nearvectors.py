@@ -77,13 +77,28 @@ def _tails(vectors: DataFrame, directions: int) -> DataFrame:
     return vectors.select("row", "label", "embedding").mapInArrow(project, schema)
 
 
+def _cosines(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
+    """The cosine of each row's two vectors, which are equally long, finite and not zero."""
+    lengths = left.value_lengths().to_numpy()
+    starts = np.cumsum(lengths, dtype=np.int64) - lengths
+    scaled = []
+    for column in (left, right):
+        values = column.flatten().to_numpy().astype(float)
+        # Scaling by the largest component keeps squares from overflowing.
+        scaled.append(values / np.repeat(np.maximum.reduceat(np.abs(values), starts), lengths))
+    x, y = scaled
+    squares = np.add.reduceat(x * x, starts) * np.add.reduceat(y * y, starts)
+    return np.add.reduceat(x * y, starts) / np.sqrt(squares)
+
+
 def _linked(pairs: DataFrame, cosine: float) -> DataFrame:
     """The (a, b) of (a, b, left, right) whose vectors are near."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            both = zip(unit_vectors(batch.column(2)), unit_vectors(batch.column(3)))
-            yield batch.select([0, 1]).filter(pa.array([bool(a @ b >= cosine) for a, b in both], pa.bool_()))
+            if batch.num_rows:
+                near = _cosines(batch.column(2), batch.column(3)) >= cosine
+                yield batch.select([0, 1]).filter(pa.array(near))
 
     return pairs.select("a", "b", "left", "right").mapInArrow(compare, "a bigint, b bigint")
 
