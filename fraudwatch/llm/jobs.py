@@ -131,6 +131,12 @@ def language_profiles(spark: SparkSession, root: str) -> langid.LanguageProfiles
     return langid.learn_profiles(read_table(spark, root, "documents").where(~held_out()))
 
 
+def known_languages(spark: SparkSession, root: str) -> tuple[langid.LanguageProfiles, dict[str, float]]:
+    """The profiles, and how far from each a text may be to count as written in its language."""
+    profiles = language_profiles(spark, root)
+    return profiles, langid.learn_cutoffs(read_table(spark, root, "documents").where(~held_out()), profiles)
+
+
 def toxicity_model(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
     """The toxicity classifier, fitted on labelled documents that are not held out."""
     labels = read_table(spark, root, "labels").select("doc_id", "toxic")

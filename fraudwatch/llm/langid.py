@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -19,6 +19,8 @@ from fraudwatch.llm.letters import GAP, counted, letter_runs
 
 PROFILE = 300
 TRAINING_TEXTS = 20_000
+# Texts that a language needs for a cutoff of its own.
+MEASURED_TEXTS = 50
 UNKNOWN = "und"
 
 
@@ -43,14 +45,19 @@ class LanguageProfiles:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """(language, score); the score is 0.5 for a toss-up and nears 1 with the runner-up's distance."""
+        return self.measure(text)[:2]
+
+    def measure(self, text: str | None) -> tuple[str, float, float]:
+        """(language, score, distance); the distance is 1 if the text shares no n-gram with the profile."""
         ngrams = letter_ngrams(text)
         if not len(ngrams) or not self.profiles:
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, 1.0
         own = _top(*counted(ngrams))
         distances = sorted((self._distance(own, *profile), name) for name, profile in self.profiles.items())
         best, name = distances[0]
-        second = distances[1][0] if len(distances) > 1 else PROFILE * len(own)
-        return name, float(second / (best + second)) if best + second else 0.5
+        most = PROFILE * len(own)
+        second = distances[1][0] if len(distances) > 1 else most
+        return name, float(second / (best + second)) if best + second else 0.5, best / most
 
     @staticmethod
     def _distance(own: np.ndarray, ngrams: np.ndarray, ranks: np.ndarray) -> int:
@@ -59,14 +66,16 @@ class LanguageProfiles:
         return int(np.where(ngrams[at] == own, off, PROFILE).sum())
 
 
-def learn_profiles(labelled: DataFrame, most_texts: int = TRAINING_TEXTS) -> LanguageProfiles:
-    """Profiles from (doc_id, text, lang) with known ``lang``, of about ``most_texts`` texts at most.
-
-    The sample is drawn by a hash of ``doc_id``, so reruns agree.
-    """
+def _sample(labelled: DataFrame, most_texts: int) -> DataFrame:
+    """About ``most_texts`` rows at most with known ``lang``, drawn by a hash of ``doc_id``, so reruns agree."""
     labelled = labelled.where(F.col("lang").isNotNull())
     share = min(1.0, most_texts / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    return labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+
+
+def learn_profiles(labelled: DataFrame, most_texts: int = TRAINING_TEXTS) -> LanguageProfiles:
+    """Profiles from (doc_id, text, lang) with known ``lang``, of about ``most_texts`` texts at most."""
+    sample = _sample(labelled, most_texts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,16 +99,46 @@ def learn_profiles(labelled: DataFrame, most_texts: int = TRAINING_TEXTS) -> Lan
     return LanguageProfiles(profiles)
 
 
+def learn_cutoffs(
+    labelled: DataFrame, profiles: LanguageProfiles, most_texts: int = TRAINING_TEXTS
+) -> dict[str, float]:
+    """Per language, the distance beyond which a text is in none that the profiles know.
+
+    It lies as far above the distance of 99 % of the language's labelled texts as
+    that lies above their median, so a few wrong labels do not move it. With few
+    texts it is 1: a small sample says little about how far others may be.
+    """
+    found = identify_languages(_sample(labelled, most_texts), profiles, name="_guess")
+    own = found.select("lang", "_guess.*").where(F.col("lang_pred") == F.col("lang"))
+    spread = F.percentile_approx("distance", [0.5, 0.99]).alias("spread")
+    cutoffs = dict.fromkeys(profiles.profiles, 1.0)
+    for lang, texts, (median, most) in own.groupBy("lang").agg(F.count("*"), spread).collect():
+        if texts >= MEASURED_TEXTS:
+            cutoffs[lang] = min(1.0, 2 * most - median)
+    return cutoffs
+
+
+def is_known(guess: str, cutoffs: dict[str, float]) -> Column:
+    """Whether the text of the struct ``guess`` is near enough to its language, and shares any n-gram with it."""
+    lang, distance = F.col(f"{guess}.lang_pred"), F.col(f"{guess}.distance")
+    near = [F.when(lang == name, (distance <= cutoff) & (distance < 1)) for name, cutoff in cutoffs.items()]
+    return F.coalesce(*near, F.lit(False))
+
+
 def identify_languages(documents: DataFrame, profiles: LanguageProfiles, name: str = "guess") -> DataFrame:
-    """Add a struct ``name`` of ``lang_pred`` and ``score`` from the whole ``text``; ``und`` and 0 without letters."""
+    """Add a struct ``name`` of ``lang_pred``, ``score`` and ``distance`` from the whole ``text``.
+
+    Texts without letters have ``und``, 0 and 1.
+    """
 
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            found = [profiles.predict(text.as_py()) for text in texts]
-            names, scores = zip(*found) if found else ((), ())
+            found = [profiles.measure(text.as_py()) for text in texts]
+            names, scores, distances = zip(*found) if found else ((), (), ())
             yield pa.StructArray.from_arrays(
-                [pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"]
+                [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(distances, pa.float64())],
+                ["lang_pred", "score", "distance"],
             )
 
-    guess = F.arrow_udf(predict, "lang_pred string, score double")
+    guess = F.arrow_udf(predict, "lang_pred string, score double, distance double")
     return documents.withColumn(name, guess("text"))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from fraudwatch.llm import (
     chat, fingerprints, langid, mixing, neardup, nearvectors, packing, sharding, toxicity, warc,
 )
@@ -193,3 +194,19 @@ def test_models_on_held_out_texts(spark):
     profiles = langid.learn_profiles(seen)
     assert profiles.predict(None) == profiles.predict("12 !") == ("und", 0.0)
     assert 0 <= toxicity.learn_toxicity(seen.limit(0)).score(None) <= 1
+
+
+def test_texts_in_no_learned_language_are_dropped(spark, scratch):
+    """Two common languages and a rare one of made-up words; the foreign texts are made up for the test too."""
+    draw = random.Random(8)
+    stems = {"aa": ["stone", "river", "cloud", "green"], "bb": ["quazi", "ozzul", "jyxa", "wobuk"], "cc": ["λιθο", "νεφοσ"]}
+    rows = []
+    for i in range(400):
+        lang = "cc" if i % 20 == 0 else "aa" if i % 2 else "bb"
+        rows.append((i, " ".join(draw.choice(stems[lang]) + draw.choice(["", "s", "e"]) for _ in range(40)), lang))
+    foreign = ["Сегодня утром мы купили свежие овощи", "今天早上我们去市场买了新鲜的蔬菜", "hapf mipf fimt hamp fampt tipf", "12 !"]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    documents.write.parquet(f"{scratch}/documents.parquet")
+    others = spark.createDataFrame([(1000 + i, text, None) for i, text in enumerate(foreign)], documents.schema)
+    kept = corpus_pipeline.drop_unknown_languages(spark, documents.union(others), scratch)
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(400))
