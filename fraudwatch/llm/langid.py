@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fraudwatch.llm.letters import GAP, counted, letter_runs
+from fraudwatch.llm.sampling import draw_per_label
 
 PROFILE = 300
 TRAINING_TEXTS = 20_000
@@ -66,16 +67,12 @@ class LanguageProfiles:
         return int(np.where(ngrams[at] == own, off, PROFILE).sum())
 
 
-def _sample(labelled: DataFrame, most_texts: int) -> DataFrame:
-    """About ``most_texts`` rows at most with known ``lang``, drawn by a hash of ``doc_id``, so reruns agree."""
-    labelled = labelled.where(F.col("lang").isNotNull())
-    share = min(1.0, most_texts / max(1, labelled.count()))
-    return labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-
-
 def learn_profiles(labelled: DataFrame, most_texts: int = TRAINING_TEXTS) -> LanguageProfiles:
-    """Profiles from (doc_id, text, lang) with known ``lang``, of about ``most_texts`` texts at most."""
-    sample = _sample(labelled, most_texts)
+    """Profiles from (doc_id, text, lang) with known ``lang``, of about ``most_texts`` texts at most.
+
+    Each language has its own part of them, so rare ones are learned from large tables too.
+    """
+    sample, _ = draw_per_label(labelled, "lang", most_texts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,7 +105,8 @@ def learn_cutoffs(
     that lies above their median, so a few wrong labels do not move it. With few
     texts it is 1: a small sample says little about how far others may be.
     """
-    found = identify_languages(_sample(labelled, most_texts), profiles, name="_guess")
+    sample, _ = draw_per_label(labelled, "lang", most_texts)
+    found = identify_languages(sample, profiles, name="_guess")
     own = found.select("lang", "_guess.*").where(F.col("lang_pred") == F.col("lang"))
     spread = F.percentile_approx("distance", [0.5, 0.99]).alias("spread")
     cutoffs = dict.fromkeys(profiles.profiles, 1.0)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudwatch.llm.letters import GAP, letter_runs
+from fraudwatch.llm.sampling import draw_per_label
 
 TRAINING_TEXTS = 5_000
 STEMS = (4, 5, 6, 7, 12)
@@ -167,13 +168,11 @@ class ToxicityModel:
 def learn_toxicity(labelled: DataFrame, most_texts: int = TRAINING_TEXTS) -> ToxicityModel:
     """Fit voters, label model and classifier on (doc_id, text, toxic).
 
-    About ``most_texts`` texts at most are used, drawn by a hash of ``doc_id``; only
-    their stems reach the Spark driver. Without texts of both labels every score
-    is the share of toxic ones.
+    About ``most_texts`` texts at most are used, up to half of them toxic; only
+    their stems reach the Spark driver. Scores are set back to the share of toxic
+    texts among all. Without texts of both labels every score is that share.
     """
-    labelled = labelled.where("toxic is not null")
-    share = min(1.0, most_texts / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    sample, sizes = draw_per_label(labelled.withColumn("toxic", F.col("toxic").cast("int")), "toxic", most_texts)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -184,7 +183,7 @@ def learn_toxicity(labelled: DataFrame, most_texts: int = TRAINING_TEXTS) -> Tox
             yield pa.RecordBatch.from_arrays(columns, ["stems", "patterns", "toxic"])
 
     schema = "stems array<bigint>, patterns array<boolean>, toxic int"
-    table = sample.select("text", F.col("toxic").cast("int")).mapInArrow(features, schema).toArrow()
+    table = sample.select("text", "toxic").mapInArrow(features, schema).toArrow()
     labels = np.array(table["toxic"].to_pylist(), int)
     if len(set(labels.tolist())) < 2:
         mean = float(np.clip(labels.mean() if len(labels) else 0.0, 0.001, 0.999))
@@ -198,6 +197,8 @@ def learn_toxicity(labelled: DataFrame, most_texts: int = TRAINING_TEXTS) -> Tox
     trust = (votes[labels == 1].sum(axis=0) + labels.mean()) / (votes.sum(axis=0) + 1)
     posterior = label_model(votes, trust, prior=float(labels.mean()))
     weights, bias = linear_classifier(samples, np.clip(posterior, 0.001, 0.999))
+    drawn = labels.sum() / (labels == 0).sum()
+    bias += float(np.log(sizes[1] / sizes[0] / drawn))
     return ToxicityModel(samples.stems[weights != 0], weights[weights != 0], bias)
 
 

@@ -210,3 +210,17 @@ def test_texts_in_no_learned_language_are_dropped(spark, scratch):
     others = spark.createDataFrame([(1000 + i, text, None) for i, text in enumerate(foreign)], documents.schema)
     kept = corpus_pipeline.drop_unknown_languages(spark, documents.union(others), scratch)
     assert sorted(r["doc_id"] for r in kept.collect()) == list(range(400))
+
+
+def test_rare_labels_are_learned_from_a_small_share_of_the_texts(spark):
+    """Made-up words; one text in a hundred is in the rare language, and as many have the abusive word."""
+    draw = random.Random(9)
+    rows = []
+    for i in range(2000):
+        words = [draw.choice(["λιθο", "νεφοσ"] if i % 100 == 0 else WORDS) for _ in range(30)]
+        toxic = int(i % 100 == 1)
+        rows.append((i, " ".join(words + ["blorgh"] * toxic), "cc" if i % 100 == 0 else "aa", toxic))
+    table = stored(spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int"), "rare")
+    assert langid.learn_profiles(table, most_texts=60).predict("λιθο νεφοσ")[0] == "cc"
+    model = toxicity.learn_toxicity(table, most_texts=60)
+    assert model.score("stone blorgh river") >= 0.3 > model.score("stone river")
