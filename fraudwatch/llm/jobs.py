@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,12 +10,15 @@ from pyspark.sql import functions as F
 
 from fraudwatch.llm import (
     chat,
+    clustering,
+    divergence,
     fingerprints,
     langid,
     mixing,
     neardup,
     nearvectors,
     packing,
+    quality,
     sharding,
     toxicity,
     warc,
@@ -26,6 +30,7 @@ from fraudwatch.sources.tables import read_table
 SHARDS = 24
 MIX_WEIGHTS = (3.0, 1.0, 2.0)
 TOXIC_SCORE = 0.3
+GOOD_SCORE = 0.3
 
 
 def word_count(text: str) -> Column:
@@ -141,7 +146,7 @@ def toxicity_model(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
     """The toxicity classifier, fitted on labelled documents that are not held out."""
     labels = read_table(spark, root, "labels").select("doc_id", "toxic")
     documents = read_table(spark, root, "documents").select("doc_id", "text")
-    return toxicity.learn_toxicity(documents.where(~held_out()).join(labels.where(~held_out()), "doc_id"))
+    return toxicity.learn_toxicity(documents.where(~held_out()), labels=labels.where(~held_out()))
 
 
 def identify_languages(spark: SparkSession, root: str) -> DataFrame:
@@ -162,3 +167,32 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def link_near_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Groups of embeddings of one label whose cosine is at least 0.93."""
     return nearvectors.link_near_vectors(read_table(spark, root, "embeddings"), cosine=0.93)
+
+
+def cluster_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Eight clusters of the whole 64-dimensional embeddings, with each one's spread and centroid checksum."""
+    vectors = clustering.integer_vectors(read_table(spark, root, "embeddings"), dimensions=64, scale=1024)
+    start = clustering.first_centroids(vectors, clusters=8, seed=3)
+    assigned, centroids = clustering.cluster_vectors(vectors, start, rounds=10)
+    sums = [hashlib.sha256(",".join(map(str, own)).encode()).hexdigest() for own in centroids.tolist()]
+    checksum = F.element_at(F.array(*map(F.lit, sums or [""])), F.col("cluster") + 1)
+    rows = clustering.with_inertia(assigned, len(centroids)).withColumn("centroid_sha256", checksum)
+    return rows.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def audit_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each apart."""
+    return divergence.source_divergence(read_table(spark, root, "documents"))
+
+
+def score_quality(spark: SparkSession, root: str) -> DataFrame:
+    """How good every document's text is, from its text alone, and the decision at 0.3.
+
+    The labels of a fifth of the documents, drawn by id, are kept from training.
+    """
+    unseen = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    labels = read_table(spark, root, "labels").select("doc_id", "quality")
+    model = quality.learn_quality(documents.where(~unseen), labels.where(~unseen), corpus=documents)
+    predicted = (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
+    return quality.score_quality(documents, model).select("doc_id", unseen.alias("held_out"), "score", predicted)

@@ -25,7 +25,9 @@ from tokenizers import Tokenizer
 from fraudwatch.llm.common import hash_chunk, running_totals, stored
 
 WINDOW = 4096
-CACHED_WORDS = 1_000_000
+# Words that each Python worker remembers, and the longest of them in bytes: about 100 MB in all.
+CACHED_WORDS = 500_000
+CACHED_WORD_BYTES = 48
 
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
 
@@ -60,7 +62,11 @@ class WordTokenizer:
             new = {word for words in split for word in words}
         encoded = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
         known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(new, encoded))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        ids = [b"".join(map(known.__getitem__, words)) for words in split]
+        for word in new:
+            if len(word) > CACHED_WORD_BYTES:
+                del known[word]
+        return ids
 
 
 def token_pieces(

@@ -20,3 +20,13 @@ def draw_per_label(labelled: DataFrame, label: str, most_texts: int) -> tuple[Da
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
     drawn = [F.when(F.col(label) == name, draw < part / size * 1_000_000) for (name, size), part in zip(sizes.items(), parts)]
     return labelled.where(F.coalesce(*drawn, F.lit(False))), sizes
+
+
+def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, most_texts: int) -> tuple[DataFrame, dict]:
+    """(doc_id, text, label) of about ``most_texts`` labelled documents at most, and each label's size.
+
+    The sample is drawn from ``labels`` (doc_id, label) alone. Only its ids go to the
+    scan of ``documents``, so no text is shuffled.
+    """
+    drawn, sizes = draw_per_label(labels.select("doc_id", label).distinct(), label, most_texts)
+    return documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), sizes

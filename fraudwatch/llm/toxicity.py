@@ -1,9 +1,9 @@
 """Toxicity scores by weak supervision.
 
 Many weak voters look at a text: stems of a lexicon, and patterns of shouting and
-masked words. A generative label model learns from their votes alone how often
-each fires on toxic and on other texts and which voters repeat each other. Its
-posterior labels train a linear classifier over all word stems, which then scores
+masked words. A generative label model learns from their votes, and from how far
+labelled texts bear each voter out, how often each fires on toxic and on other texts
+and which voters repeat each other. Its posterior labels train a linear classifier over all word stems, which then scores
 whole texts without the voters.
 """
 
@@ -19,12 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudwatch.llm.letters import GAP, letter_runs
-from fraudwatch.llm.sampling import draw_per_label
+from fraudwatch.llm.sampling import draw_per_label, labelled_texts
 
 TRAINING_TEXTS = 5_000
 STEMS = (4, 5, 6, 7, 12)
+# Letters in a row that are a stem of their own anywhere in a run longer than the longest stem.
+INNER = 4
 LEXICON = 300
-_STEP, _WHOLE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0x5851F42D4C957F2D)
+_STEP, _WHOLE, _INNER = map(np.uint64, (0x9E3779B97F4A7C15, 0x5851F42D4C957F2D, 0xD1342543DE82EF95))
 # Patterns that often go with abuse, in any language.
 PATTERNS = tuple(map(re.compile, (r"[!?]{2,}", r"\b\w[*@#$%]{2,}\w*", r"\b[^\W\d_a-zß-ÿ]{4,}!", r"(\w)\1{3,}")))
 
@@ -32,7 +34,8 @@ PATTERNS = tuple(map(re.compile, (r"[!?]{2,}", r"\b\w[*@#$%]{2,}\w*", r"\b[^\W\d
 def word_stems(text: str | None) -> np.ndarray:
     """Distinct hashed stems: whole words, and the starts of longer ones at the lengths ``STEMS``.
 
-    Words count by their first letters, as many as the last length.
+    A run longer than the last length, as in scripts without spaces, also has every
+    ``INNER`` letters in a row as a stem, up to its end.
     """
     letters = letter_runs(text)
     starts = np.flatnonzero(letters == GAP)[:-1] + 1
@@ -48,10 +51,24 @@ def word_stems(text: str | None) -> np.ndarray:
             stems.append(value)
         value = (value ^ letter) * _STEP
         value ^= value >> np.uint64(29)
-    stems.append(value ^ _WHOLE)
+    stems += [value ^ _WHOLE, _inner_stems(letters)]
     return np.unique(np.concatenate(stems))
 
 
+def _inner_stems(letters: np.ndarray) -> np.ndarray:
+    """Hashes of all ``INNER`` letters in a row within runs longer than the longest stem."""
+    gaps = np.flatnonzero(letters == GAP)
+    sizes = np.diff(gaps) - 1
+    long = sizes > STEMS[-1]
+    counts = sizes[long] - INNER + 1
+    starts = np.repeat(gaps[:-1][long] + 1 - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+    value = np.full(len(starts), _INNER, np.uint64)
+    for k in range(INNER):
+        value = (value ^ letters[starts + k]) * _STEP
+        value ^= value >> np.uint64(29)
+    return value
+
+
 @dataclass(frozen=True)
 class Samples:
     """Training texts as sparse rows: stem ``stems[columns[i]]`` occurs in text ``rows[i]``."""
@@ -165,39 +182,47 @@ class ToxicityModel:
         return float(_sigmoid(self.weights[found].sum() + self.bias))
 
 
-def learn_toxicity(labelled: DataFrame, most_texts: int = TRAINING_TEXTS) -> ToxicityModel:
+def learn_toxicity(
+    labelled: DataFrame, most_texts: int = TRAINING_TEXTS, labels: DataFrame | None = None
+) -> ToxicityModel:
     """Fit voters, label model and classifier on (doc_id, text, toxic).
 
+    ``labels`` (doc_id, toxic), if given, is where the labels of (doc_id, text) stand.
+
     About ``most_texts`` texts at most are used, up to half of them toxic; only
     their stems reach the Spark driver. Scores are set back to the share of toxic
     texts among all. Without texts of both labels every score is that share.
     """
-    sample, sizes = draw_per_label(labelled.withColumn("toxic", F.col("toxic").cast("int")), "toxic", most_texts)
+    marked = (labelled if labels is None else labels).withColumn("toxic", F.col("toxic").cast("int"))
+    if labels is None:
+        sample, sizes = draw_per_label(marked, "toxic", most_texts)
+    else:
+        sample, sizes = labelled_texts(labelled, marked, "toxic", most_texts)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, labels = (c.to_pylist() for c in batch.columns)
+            texts, marks = (c.to_pylist() for c in batch.columns)
             found = [[bool(p.search(text or "")) for p in PATTERNS] for text in texts]
             columns = [pa.array([word_stems(t).view(np.int64) for t in texts], pa.list_(pa.int64())),
-                       pa.array(found, pa.list_(pa.bool_())), pa.array(labels, pa.int32())]
+                       pa.array(found, pa.list_(pa.bool_())), pa.array(marks, pa.int32())]
             yield pa.RecordBatch.from_arrays(columns, ["stems", "patterns", "toxic"])
 
     schema = "stems array<bigint>, patterns array<boolean>, toxic int"
     table = sample.select("text", "toxic").mapInArrow(features, schema).toArrow()
-    labels = np.array(table["toxic"].to_pylist(), int)
-    if len(set(labels.tolist())) < 2:
-        mean = float(np.clip(labels.mean() if len(labels) else 0.0, 0.001, 0.999))
+    truth = np.array(table["toxic"].to_pylist(), int)
+    if len(set(truth.tolist())) < 2:
+        mean = float(np.clip(truth.mean() if len(truth) else 0.0, 0.001, 0.999))
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), float(np.log(mean / (1 - mean))))
     found = table["stems"].combine_chunks()
     samples = Samples.of(
         found.value_lengths().to_numpy(), found.flatten().to_numpy().view(np.uint64),
-        np.array(table["patterns"].to_pylist()), labels,
+        np.array(table["patterns"].to_pylist()), truth,
     )
     votes = lexicon_voters(samples)
-    trust = (votes[labels == 1].sum(axis=0) + labels.mean()) / (votes.sum(axis=0) + 1)
-    posterior = label_model(votes, trust, prior=float(labels.mean()))
+    trust = (votes[truth == 1].sum(axis=0) + truth.mean()) / (votes.sum(axis=0) + 1)
+    posterior = label_model(votes, trust, prior=float(truth.mean()))
     weights, bias = linear_classifier(samples, np.clip(posterior, 0.001, 0.999))
-    drawn = labels.sum() / (labels == 0).sum()
+    drawn = truth.sum() / (truth == 0).sum()
     bias += float(np.log(sizes[1] / sizes[0] / drawn))
     return ToxicityModel(samples.stems[weights != 0], weights[weights != 0], bias)
 
