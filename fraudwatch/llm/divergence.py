@@ -2,8 +2,8 @@
 
 Terms are runs of letters and of characters outside ASCII. A language keeps those
 that enough of its documents hold. They are found by iceberg refinement: documents
-are counted per 2-byte prefix, prefixes in too few documents are dropped with every
-term below them, and what remains is counted again at 4, 8, 16 ... bytes, until only
+are counted per 4-byte prefix, prefixes in too few documents are dropped with every
+term below them, and what remains is counted again at 8, 16, 32 ... bytes, until only
 complete terms are left. The long tail of rare terms is never counted in full.
 
 A document counts once for a prefix although it holds several terms under it: in
@@ -28,8 +28,10 @@ from pyspark.sql.window import Window
 from fraudwatch.llm.common import stored
 from fraudwatch.llm.runs import split_runs, text_slices
 
-FIRST_PREFIX = 2
+FIRST_PREFIX = 4
 SLICE_BYTES = 32 << 20
+# Up to this many (language, source) groups, their totals are sent to every task.
+SENT_GROUPS = 1_000_000
 UNIT = 1_000_000_000
 
 # Terms consist of letters and of all bytes beyond ASCII; only A-Z are lower-cased.
@@ -99,22 +101,23 @@ def term_counts(documents: DataFrame) -> DataFrame:
 def kept_terms(counts: DataFrame, least_docs: int) -> DataFrame:
     """(lang, term) of the terms in ``least_docs`` documents or more of their language.
 
-    ``counts`` is read once per level: pass a stored table.
+    A level reads only the terms that reach it and whose prefix was kept at the level
+    before. ``counts`` is read once per level: pass a stored table.
     """
-    level, size, kept = 0, FIRST_PREFIX, None
+    level, size, kept, rows = 0, FIRST_PREFIX, None, counts
     while True:
-        prefix = F.substring("term", 1, size)
-        rows = counts
-        if kept is not None:
-            above = kept.withColumnRenamed("term", "above")
-            rows = rows.withColumn("above", F.substring("term", 1, size // 2)).join(above, ["lang", "above"], "left_semi")
+        longer = F.octet_length("term") > size
         opened = F.sum(F.when(F.col("opens") <= level, F.col("docs")).otherwise(0))
-        found = rows.groupBy("lang", prefix.alias("term")).agg(
-            opened.alias("docs"), F.max(F.octet_length("term") > size).alias("goes_on"))
-        found = stored(found.where(F.col("docs") >= least_docs).select("lang", "term", "goes_on"), "kept_prefixes")
-        kept = found.select("lang", "term")
-        if not found.where("goes_on").limit(1).count():
+        found = rows.groupBy("lang", F.substring("term", 1, size).alias("prefix")).agg(
+            opened.alias("docs"), F.max(longer).alias("goes_on"))
+        found = stored(found.where(F.col("docs") >= least_docs).drop("docs"), "kept_prefixes")
+        complete = found.where("not goes_on").select("lang", F.col("prefix").alias("term"))
+        kept = complete if kept is None else kept.union(complete)
+        going_on = found.where("goes_on").drop("goes_on")
+        if not going_on.limit(1).count():
             return kept
+        reaching = counts.where(F.octet_length("term") >= size).withColumn("prefix", F.substring("term", 1, size))
+        rows = reaching.join(going_on, ["lang", "prefix"], "left_semi")
         level, size = level + 1, size * 2
 
 
@@ -143,7 +146,10 @@ def term_shares(occurrences: DataFrame, groups: DataFrame) -> DataFrame:
     terms = occurrences.groupBy("lang", "term").agg(found.alias("found"), F.sum("occurrences").alias("occurrences"))
     sizes = terms.groupBy("lang").agg(F.count("*").alias("terms"))
     counted = "transform(sources, s -> named_struct('source', s.source, 'total', s.total, 'n', coalesce(found[s.source], 0L)))"
-    return terms.join(langs.join(sizes, "lang"), "lang").withColumn("counted", F.expr(counted)).select(
+    langs = stored(langs.join(sizes, "lang"), "language_totals")
+    if groups.count() <= SENT_GROUPS:
+        langs = F.broadcast(langs)
+    return terms.join(langs, "lang").withColumn("counted", F.expr(counted)).select(
         "lang", "term", F.expr(_share("occurrences", "total", "terms")).alias("overall"),
         F.expr(f"transform(counted, s -> named_struct('source', s.source, 'occurrences', s.n, 'share', {_share('s.n', 's.total', 'terms')}))").alias("own"),
     )
