@@ -32,7 +32,8 @@ def parse_transaction_time(c: Column | str) -> Column:
     error when the rows are computed, so a corrupt export never trains a model.
     """
     c = _col(c)
-    parsed = F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    # Parsing without a zone keeps times that a session's zone skips in spring.
+    parsed = c.try_cast("timestamp_ntz")
     return (
         F.when(c.isNull(), F.lit(None).cast("timestamp_ntz"))
         .when(c.rlike(TIMESTAMP_PATTERN) & parsed.isNotNull(), parsed)
