@@ -14,7 +14,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from fraudwatch.plans import evaluation, features, preparation, reports, scoring, training, tuning
+from fraudwatch.plans import cases, evaluation, features, monitoring, preparation, reports, scoring, training, tuning
 from fraudwatch.session import RECOMMENDED_CONF
 
 JOBS = {
@@ -63,6 +63,13 @@ JOBS = {
     "shuffle_rows": features.shuffle_rows,
     "train_test_split": features.train_test_split,
     "stratified_folds": features.stratified_folds,
+    "fraud_cases_by_card": cases.fraud_cases_by_card,
+    "missed_fraud_by_category": cases.missed_fraud_by_category,
+    "recover_birth_dates": cases.recover_birth_dates,
+    "card_history_features": monitoring.card_history_features,
+    "late_row_report": monitoring.late_row_report,
+    "scoring_drift": monitoring.scoring_drift,
+    "evaluate_by_month": monitoring.evaluate_by_month,
     "train_boosted_trees": training.train_boosted_trees,
     "train_boosted_trees_light": training.train_boosted_trees_light,
     "train_random_forest": training.train_random_forest,

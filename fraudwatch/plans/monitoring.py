@@ -111,6 +111,8 @@ def evaluate_by_month(spark: SparkSession, root: str, classifier=None, out_dir:
     fitted = fit_classifier(feature_table(encoder.transform(past)), classifier or models.boosted_trees(), past.count())
     model = with_encoder(encoder, fitted)
     model.write().save(f"{out}/model")
-    month = F.date_format("trans_date_trans_time", "yyyy-MM").alias("month")
-    models.score(model, later.select("*", month), [*KEY, "month", LABEL]).write.parquet(f"{out}/scored")
+    # The model has a feature named month.
+    dated = later.withColumn("paid_in", F.date_format("trans_date_trans_time", "yyyy-MM"))
+    scored = models.score(model, dated, [*KEY, "paid_in", LABEL]).withColumnRenamed("paid_in", "month")
+    scored.write.parquet(f"{out}/scored")
     return measure_by_month(spark.read.parquet(f"{out}/scored"))

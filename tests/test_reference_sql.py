@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import diff_rows
-from fraudwatch.plans import evaluation, features, preparation, reports
+from fraudwatch.plans import cases, evaluation, features, monitoring, preparation, reports
 
 CASES = [
     (preparation.union_sources, preparation.UNION_SOURCES_SQL),
@@ -49,6 +49,12 @@ CASES = [
     (features.build_features, features.BUILD_FEATURES_SQL),
     (features.profile_features, features.PROFILE_FEATURES_SQL),
     (features.standard_scale, features.STANDARD_SCALE_SQL),
+    (cases.fraud_cases_by_card, cases.FRAUD_CASES_BY_CARD_SQL),
+    (cases.missed_fraud_by_category, cases.MISSED_FRAUD_BY_CATEGORY_SQL),
+    (cases.recover_birth_dates, cases.RECOVER_BIRTH_DATES_SQL),
+    (monitoring.card_history_features, monitoring.CARD_HISTORY_FEATURES_SQL),
+    (monitoring.late_row_report, monitoring.LATE_ROW_REPORT_SQL),
+    (monitoring.scoring_drift, monitoring.SCORING_DRIFT_SQL),
 ]
 
 
