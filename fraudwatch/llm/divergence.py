@@ -2,8 +2,8 @@
 
 Terms are runs of letters and of characters outside ASCII. A language keeps those
 that enough of its documents hold. They are found by iceberg refinement: documents
-are counted per 4-byte prefix, prefixes in too few documents are dropped with every
-term below them, and what remains is counted again at 8, 16, 32 ... bytes, until only
+are counted per 8-byte prefix, prefixes in too few documents are dropped with every
+term below them, and what remains is counted again at 16, 32, 64 ... bytes, until only
 complete terms are left. The long tail of rare terms is never counted in full.
 
 A document counts once for a prefix although it holds several terms under it: in
@@ -28,7 +28,8 @@ from pyspark.sql.window import Window
 from fraudwatch.llm.common import stored
 from fraudwatch.llm.runs import split_runs, text_slices
 
-FIRST_PREFIX = 4
+# Shorter prefixes are in too many documents to rule anything out.
+FIRST_PREFIX = 8
 SLICE_BYTES = 32 << 20
 # Up to this many (language, source) groups, their totals are sent to every task.
 SENT_GROUPS = 1_000_000
@@ -123,8 +124,10 @@ def kept_terms(counts: DataFrame, least_docs: int) -> DataFrame:
 
 def _share(occurrences: str, total: str, terms: str) -> str:
     """SQL for 1 + floor(UNIT * (occurrences + 2) / (total + 2 * terms)), exact for any count."""
-    above = f"cast({occurrences} + 2 as decimal(20, 0)) * cast({UNIT} as decimal(10, 0))"
-    return f"1 + ({above}) div cast({total} + 2 * {terms} as decimal(20, 0))"
+    wide = f"(cast({occurrences} + 2 as decimal(20, 0)) * cast({UNIT} as decimal(10, 0))) div cast({total} + 2 * {terms} as decimal(20, 0))"
+    # Up to here the product fits 64 bits, where division is much cheaper.
+    small = f"(({occurrences} + 2) * {UNIT}L) div ({total} + 2 * {terms})"
+    return f"1 + if({occurrences} < 9000000000, {small}, {wide})"
 
 
 def _gap(p: str, q: str) -> str:

@@ -56,6 +56,13 @@ def test_source_audit_equals_brute_force(spark):
     assert divergence.source_divergence(table.limit(0)).count() == 0
 
 
+def test_shares_stay_exact_beyond_64_bits(spark):
+    counts = [0, 5, 8_999_999_999, 9_000_000_000, 4_000_000_000_000]
+    rows = spark.createDataFrame([(n, 5_000_000_000_001, 7) for n in counts], "n long, total long, terms long")
+    found = [r[0] for r in rows.select(F.expr(divergence._share("n", "total", "terms"))).collect()]
+    assert found == [1 + 10**9 * (n + 2) // (5_000_000_000_001 + 14) for n in counts]
+
+
 def test_clusters_equal_plain_rounds(spark):
     draw = np.random.default_rng(5)
     vectors = draw.standard_normal((90, 20)).round(2)
