@@ -6,10 +6,8 @@ stream scoring, and is saved and loaded as a whole.
 
 from __future__ import annotations
 
-from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
-    GBTClassificationModel,
     GBTClassifier,
     LinearSVC,
     LogisticRegression,
@@ -110,17 +108,6 @@ def feature_importances(model: PipelineModel) -> list[tuple[str, float]]:
     return [(name, (float(v) / total) if total > 0 else 0.0) for name, v in zip(FEATURE_COLUMNS, vec)]
 
 
-def first_trees(model: GBTClassificationModel, n: int) -> GBTClassificationModel:
-    """The model that boosting gives after its first ``n`` trees.
-
-    Each tree depends on earlier ones only, so this equals a separate fit of ``n`` trees.
-    """
-    fitted = model._java_obj
-    spark_models = SparkContext.getOrCreate()._jvm.org.apache.spark.ml.classification
-    return GBTClassificationModel(
-        spark_models.GBTClassificationModel(fitted.uid(), fitted.trees()[:n], fitted.treeWeights()[:n]))
-
-
 def score_vectors(model, rows: DataFrame) -> DataFrame:
     """Rows of assembled vectors scored by a bare classifier model: adds probability and prediction."""
     out = model.transform(rows)

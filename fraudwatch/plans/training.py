@@ -6,9 +6,10 @@ MLlib pipelines (missing-value filler, vector assembly, classifier) fitted on
 training rows only; the saved model also carries the fitted encoder, so that
 scoring needs nothing else.
 
-Many small fits (folds, tuning settings) run concurrently from a thread pool:
-each fit is a sequence of Spark jobs, and submitting several at once keeps the
-cluster busy while each job is small. Training rows are repartitioned to a
+The fits of cross-validation run concurrently from a thread pool: each is a
+sequence of Spark jobs, and submitting several at once keeps the cluster busy
+while each job is small. The tuning search grows the trees of all settings and
+folds together. Training rows are repartitioned to a
 count that grows with their size, so small tables do not pay for hundreds of
 near-empty tasks in every tree level.
 """
@@ -20,15 +21,17 @@ import math
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from fraudwatch.ml import models
+from fraudwatch.ml import joint_boosting, models
 from fraudwatch.ml.stages import MissingValueFiller, TransactionEncoderModel
 from fraudwatch.operators import metrics, oversampling, sampling
 from fraudwatch.plans.features import KEY, encoded_features, feature_table, fit_encoder
@@ -205,12 +208,6 @@ def release(folds: list[FoldData]) -> None:
         fd.held_out.unpersist()
 
 
-def _fold_counts(model, held: DataFrame) -> dict[str, int]:
-    scored = models.score_vectors(model, held)
-    row = scored.agg(*metrics.confusion_aggs(F.col(LABEL), F.col("fraud_prediction"))).collect()[0]
-    return row.asDict()
-
-
 def _ratios(c: dict[str, int]) -> tuple[float, float, float]:
     tp, fp, fn = c["tp"], c["fp"], c["fn"]
     precision = tp / (tp + fp) if tp + fp else 0.0
@@ -284,6 +281,16 @@ def _setting_classifier(s: dict):
     )
 
 
+def _fold_rows(folds: list[FoldData]) -> DataFrame:
+    """Every fold's fitting and held-out rows in one table, for fits that grow together."""
+    parts = [
+        rows.select(F.lit(fd.fold).alias("fold"), F.lit(held).alias("held"), F.col(LABEL).cast("int").alias("label"),
+                    F.xxhash64(*KEY).alias("draw"), vector_to_array("features").alias("features"))
+        for fd in folds for held, rows in ((False, fd.fit_rows), (True, fd.held_out))
+    ]
+    return reduce(DataFrame.unionAll, parts)
+
+
 def _finished_scores(spark: SparkSession, progress: str | None) -> dict[tuple[int, int], float]:
     if progress is None:
         return {}
@@ -294,15 +301,15 @@ def _finished_scores(spark: SparkSession, progress: str | None) -> dict[tuple[in
     return {(r["setting_id"], r["fold"]): r["f1"] for r in rows}
 
 
-def search_settings(spark: SparkSession, root: str, grid: DataFrame, parallelism: int = 16,
-                    folds: list[FoldData] | None = None, progress: str | None = None) -> DataFrame:
+def search_settings(spark: SparkSession, root: str, grid: DataFrame, folds: list[FoldData] | None = None,
+                    progress: str | None = None) -> DataFrame:
     """Mean fraud-class F1 over three folds for every setting of ``grid``; the best is flagged.
 
     The grid holds one row per setting (setting_id, max_depth, learning_rate,
     n_estimators, subsample, colsample_bytree); it is small and bounded, so it
-    is read to the driver to schedule the fits. Settings that differ only in their
-    number of trees share one fit. Each fit's scores are stored under ``progress``,
-    if given, and a search that finds some there goes on with the rest.
+    is read to the driver. All settings and folds are fitted together, see
+    :mod:`fraudwatch.ml.joint_boosting`. Scores are stored under ``progress``, if
+    given, as soon as they are known, and a search that finds some there leaves them out.
     """
     owned = folds is None
     if owned:
@@ -310,30 +317,23 @@ def search_settings(spark: SparkSession, root: str, grid: DataFrame, parallelism
         folds = [fold_data(rows, f) for f in range(3)]
     settings = [r.asDict() for r in grid.orderBy("setting_id").collect()]
     scores = _finished_scores(spark, progress)
-    shared: dict[tuple, list[dict]] = {}
-    for s in settings:
-        for fd in folds:
-            if (s["setting_id"], fd.fold) not in scores:
-                same = tuple(s[c] for c in ("max_depth", "learning_rate", "subsample", "colsample_bytree"))
-                shared.setdefault((*same, fd.fold), []).append(s)
-    by_fold = {fd.fold: fd for fd in folds}
-
-    def run(task):
-        (*_, fold), members = task
-        fd = by_fold[fold]
-        model = _setting_classifier(max(members, key=lambda s: s["n_estimators"])).fit(fd.fit_rows)
-        found = []
-        for s in members:
-            f1 = _ratios(_fold_counts(models.first_trees(model, int(s["n_estimators"])), fd.held_out))[2]
-            log.info("setting %s fold %s: f1 %.4f", s["setting_id"], fold, f1)
-            found.append((int(s["setting_id"]), fold, f1))
-        if progress is not None:
-            spark.createDataFrame(found, SCORE_SCHEMA).coalesce(1).write.parquet(f"{progress}/part={uuid.uuid4().hex}")
-        return found
-
-    with ThreadPoolExecutor(max(1, parallelism)) as pool:
-        for found in pool.map(run, shared.items()):
+    open_settings = [s for s in settings if any((s["setting_id"], fd.fold) not in scores for fd in folds)]
+    shared: dict[joint_boosting.Setting, dict[int, list[int]]] = {}
+    for s in open_settings:
+        same = joint_boosting.Setting(s["max_depth"], s["learning_rate"], s["subsample"], s["colsample_bytree"])
+        shared.setdefault(same, {}).setdefault(s["n_estimators"], []).append(s["setting_id"])
+    if shared:
+        tree_counts = sorted({s["n_estimators"] for s in open_settings})
+        n_rows = sum(fd.n_fit + fd.n_held for fd in folds)
+        for trees, counts in joint_boosting.score_settings(_fold_rows(folds), n_rows, list(shared), tree_counts):
+            found = [(sid, fold, _ratios(dict(zip(("tp", "fp", "fn"), own[i].tolist())))[2])
+                     for fold, own in counts.items() for i, ids in enumerate(shared.values()) for sid in ids.get(trees, [])]
             scores.update({(sid, fold): f1 for sid, fold, f1 in found})
+            log.info("%d trees: %d scores", trees, len(found))
+            if progress is not None:
+                path = f"{progress}/part={uuid.uuid4().hex}"
+                spark.createDataFrame(found, SCORE_SCHEMA).coalesce(1).write.parquet(path)
+    by_fold = {fd.fold: fd for fd in folds}
     if owned:
         release(folds)
     f1_by_setting: dict[int, list[float]] = {}
@@ -371,7 +371,7 @@ def holdout_metrics(model: PipelineModel, test: DataFrame) -> dict:
 
 
 def train_and_evaluate(spark: SparkSession, root: str, grid: DataFrame | None = None,
-                       out_dir: str | None = None, parallelism: int = 16, progress: str | None = None) -> DataFrame:
+                       out_dir: str | None = None, progress: str | None = None) -> DataFrame:
     """The full training run, written under ``out_dir``.
 
     Splits the feature rows, cross-validates the default model (``folds`` and
@@ -386,14 +386,17 @@ def train_and_evaluate(spark: SparkSession, root: str, grid: DataFrame | None =
     prep = prepare(spark, root)
     rows = fold_assignments(spark, root)
     shared = [fold_data(rows, f) for f in range(3)]
-    fold_metrics = cross_validate(spark, root, out_dir=f"{out}/cv", folds=shared)
-    summarise_folds(fold_metrics).write.mode("overwrite").parquet(f"{out}/fold_summary")
-    searched = search_settings(spark, root, grid, parallelism, folds=shared, progress=progress)
+    train, test = prep.part("train"), prep.part("test")
+    # The search's many short jobs leave cores idle, which the fits of the default model use.
+    with ThreadPoolExecutor(2) as pool:
+        crossed = pool.submit(cross_validate, spark, root, out_dir=f"{out}/cv", folds=shared)
+        fitted = pool.submit(fit_classifier, train, models.boosted_trees(), prep.n_train)
+        searched = search_settings(spark, root, grid, folds=shared, progress=progress)
+        fold_metrics, default = crossed.result(), fitted.result()
     release(shared)
+    summarise_folds(fold_metrics).write.mode("overwrite").parquet(f"{out}/fold_summary")
     searched.write.mode("overwrite").parquet(f"{out}/grid")
     best = spark.read.parquet(f"{out}/grid").where("best").collect()
-    train, test = prep.part("train"), prep.part("test")
-    default = fit_classifier(train, models.boosted_trees(), prep.n_train)
     rows = [("default", prep.n_train, prep.n_test, None, holdout_metrics(default, test))]
     tuned = default
     if best:

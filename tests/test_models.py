@@ -52,7 +52,7 @@ def test_search_flags_the_best_mean_f1(spark, data_dir):
         [(1, 2, 0.1, 3, 1.0, 1.0), (2, 3, 0.3, 4, 0.8, 0.8)],
         "setting_id int, max_depth int, learning_rate double, n_estimators int, subsample double, colsample_bytree double",
     )
-    out = training.search_settings(spark, root, grid, parallelism=2).collect()
+    out = training.search_settings(spark, root, grid).collect()
     assert len(out) == 2 and sum(r["best"] for r in out) == 1
     best = max(out, key=lambda r: (r["mean_f1"], -r["setting_id"]))
     assert [r for r in out if r["best"]][0]["setting_id"] == best["setting_id"]
@@ -112,14 +112,10 @@ def test_search_shares_fits_and_resumes(spark, data_dir, scratch):
     grid = spark.createDataFrame([(1, 3, 0.3, 2, 0.8, 0.8), (2, 3, 0.3, 5, 0.8, 0.8)], columns)
     rows = training.fold_assignments(spark, root)
     folds = [training.fold_data(rows, f) for f in range(3)]
-    setting = grid.where("setting_id = 1").first().asDict()
-    alone = training._setting_classifier(setting).fit(folds[0].fit_rows)
-    longer = training._setting_classifier({**setting, "n_estimators": 5}).fit(folds[0].fit_rows)
-    short = models.first_trees(longer, 2)
-    assert same_rows(models.score_vectors(alone, folds[0].held_out).select("row_id", "fraud_probability"),
-                     models.score_vectors(short, folds[0].held_out).select("row_id", "fraud_probability"))
     first = training.search_settings(spark, root, grid, folds=folds, progress=f"{scratch}/search").collect()
     assert spark.read.parquet(f"{scratch}/search").count() == 6
     assert training.search_settings(spark, root, grid, folds=folds, progress=f"{scratch}/search").collect() == first
     assert spark.read.parquet(f"{scratch}/search").count() == 6
+    alone = training.search_settings(spark, root, grid.where("setting_id = 1"), folds=folds).first()
+    assert alone["mean_f1"] == next(r["mean_f1"] for r in first if r["setting_id"] == 1)
     training.release(folds)
