@@ -2,15 +2,16 @@
 
 Every vector is projected on many random directions. Along each direction only
 the outer tail is sorted, as near vectors stand out together while others rarely
-do. A vector collides with those in a window centred on it; pairs that collide
-often enough are compared exactly. The count is calibrated so that pairs at the
-similarity threshold pass with a stated probability.
+do. One pass over the sorted places meets, for each vector, those in a window
+centred on it; pairs that meet often enough are compared exactly. The count is
+calibrated so that pairs at the similarity threshold pass with a stated
+probability. With these settings about two in a million unrelated pairs do.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import comb
+from math import comb, erf
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +21,12 @@ from pyspark.sql import functions as F
 from fraudwatch.llm.common import stored
 from fraudwatch.llm.components import connected_components
 
-DIRECTIONS = 2048
-TAIL = 2.5
+DIRECTIONS = 12288
+TAIL = 3.0
 WINDOW = 0.8
 RECALL = 0.99
 SEED = 17
+PAIRS_AT_ONCE = 1 << 20
 
 
 def unit_vectors(column: pa.Array) -> list[np.ndarray | None]:
@@ -39,11 +41,19 @@ def unit_vectors(column: pa.Array) -> list[np.ndarray | None]:
     return out
 
 
+def collision_chance(cosine: float) -> float:
+    """The chance that two vectors of this similarity collide along one random direction."""
+    places = np.linspace(TAIL, TAIL + 8, 4001)
+    density = np.exp(-(places**2) / 2) / np.sqrt(2 * np.pi)
+    spread = np.sqrt(2 * (1 - cosine**2))
+    ends = np.maximum(places - WINDOW, TAIL), places + WINDOW
+    low, high = (np.array([erf(z) for z in (end - cosine * places) / spread]) / 2 for end in ends)
+    return float(np.trapezoid((high - low) * density, places))
+
+
 def least_collisions(cosine: float, directions: int = DIRECTIONS, recall: float = RECALL) -> int:
     """The largest count that pairs at ``cosine`` reach with probability ``recall``, 1 at least."""
-    draws = np.random.default_rng(SEED).standard_normal((2, 400_000))
-    other = cosine * draws[0] + np.sqrt(1 - cosine**2) * draws[1]
-    share = float(((np.minimum(draws[0], other) >= TAIL) & (np.abs(draws[0] - other) <= WINDOW)).mean())
+    share = collision_chance(min(cosine, 1 - 1e-9))
     missed, count = 0.0, 0
     while missed <= 1 - recall and count < directions:
         missed += comb(directions, count) * share**count * (1 - share) ** (directions - count)
@@ -57,8 +67,8 @@ def _tails(vectors: DataFrame, directions: int) -> DataFrame:
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         axes: dict[int, np.ndarray] = {}
         for whole in batches:
-            for at in range(0, whole.num_rows, 1024):
-                batch = whole.slice(at, 1024)
+            for at in range(0, whole.num_rows, 256):
+                batch = whole.slice(at, 256)
                 units = unit_vectors(batch.column(2))
                 for size in {len(u) for u in units if u is not None}:
                     if size not in axes:
@@ -77,6 +87,45 @@ def _tails(vectors: DataFrame, directions: int) -> DataFrame:
     return vectors.select("row", "label", "embedding").mapInArrow(project, schema)
 
 
+def _collisions(tails: DataFrame) -> DataFrame:
+    """(a, b), a < b, once for each direction along which the two rows lie within the window."""
+    axis = ["label", "size", "direction"]
+
+    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The rows that the next batch can still meet: axis, row and place.
+        axes, rows, places = np.zeros((0, 3), np.int64), np.zeros(0, np.int64), np.zeros(0)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            old = len(rows)
+            own = np.stack([batch.column(i).to_numpy().astype(np.int64) for i in range(3)], axis=1)
+            axes = np.concatenate([axes, own])
+            rows = np.concatenate([rows, batch.column(3).to_numpy()])
+            places = np.concatenate([places, batch.column(4).to_numpy()])
+            turns = np.concatenate([[0], np.cumsum((axes[1:] != axes[:-1]).any(axis=1))])
+            # Places along successive axes, laid end to end with gaps wider than the window.
+            line = places + turns * (places.max() + 2 * WINDOW)
+            first = np.searchsorted(line, line - WINDOW)
+            met = np.arange(len(rows)) - first
+            met[:old] = 0
+            ends = np.cumsum(met)
+            start = old
+            while start < len(rows):
+                before = ends[start - 1] if start else 0
+                stop = max(start + 1, int(np.searchsorted(ends, before + PAIRS_AT_ONCE, "right")))
+                counts = met[start:stop]
+                later = np.repeat(np.arange(start, stop), counts)
+                steps = np.arange(len(later)) - np.repeat(np.cumsum(counts) - counts, counts)
+                one, two = rows[np.repeat(first[start:stop], counts) + steps], rows[later]
+                pair = [pa.array(np.minimum(one, two)), pa.array(np.maximum(one, two))]
+                yield pa.RecordBatch.from_arrays(pair, ["a", "b"])
+                start = stop
+            axes, rows, places = axes[first[-1]:], rows[first[-1]:], places[first[-1]:]
+
+    ordered = tails.repartition(*axis).sortWithinPartitions(*axis, "place")
+    return ordered.select(*axis, "row", "place").mapInArrow(sweep, "a bigint, b bigint")
+
+
 def _cosines(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
     """The cosine of each row's two vectors, which are equally long, finite and not zero."""
     lengths = left.value_lengths().to_numpy()
@@ -125,10 +174,8 @@ def link_near_vectors(vectors: DataFrame, cosine: float = 0.93, directions: int
     classes = stored(_vector_classes(vectors), "vector_classes")
     tails = stored(_tails(classes, directions), "tails")
 
-    key = ["label", "size", "direction"]
-    one, two = tails.withColumnsRenamed({"row": "a", "place": "x"}), tails.withColumnsRenamed({"row": "b", "place": "y"})
-    met = one.join(two, key).where((F.col("a") < F.col("b")) & (F.abs(F.col("x") - F.col("y")) <= WINDOW))
-    often = met.groupBy("a", "b").count().where(F.col("count") >= least_collisions(cosine, directions))
+    met = _collisions(tails).groupBy("a", "b").count()
+    often = met.where(F.col("count") >= least_collisions(cosine, directions))
     left = classes.select(F.col("row").alias("a"), F.col("embedding").alias("left"))
     right = classes.select(F.col("row").alias("b"), F.col("embedding").alias("right"))
     links = stored(_linked(often.join(left, "a").join(right, "b"), cosine), "vector_links")

@@ -165,6 +165,31 @@ def test_near_vectors_reach_the_recall(spark):
     assert 0.9 * near <= sum(links.values()) <= near and all(links[i] == 0 for i in (900, 901, 902, 903))
 
 
+def test_windows_along_sorted_places_equal_brute_force(spark):
+    """Ties, several axes in one task, and batches of three rows."""
+    draw = np.random.default_rng(4)
+    rows = [(i % 2, 8, int(draw.integers(3)), i, 3 + round(float(draw.exponential(0.6)), 1) + 0.01) for i in range(200)]
+    expected = [(a[3], b[3]) for a in rows for b in rows
+                if a[3] < b[3] and a[:3] == b[:3] and abs(a[4] - b[4]) <= nearvectors.WINDOW - 0.05]
+    table = spark.createDataFrame(rows, "label int, size int, direction int, row long, place double")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        found = [tuple(r) for r in nearvectors._collisions(table).collect()]
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(found) == len(set(found)) and set(expected) <= set(found)
+    places = {r[3]: r for r in rows}
+    assert all(a < b and places[a][:3] == places[b][:3] for a, b in found)
+    assert all(abs(places[a][4] - places[b][4]) <= nearvectors.WINDOW + 1e-6 for a, b in found)
+
+
+def test_unrelated_vectors_are_rarely_compared():
+    """Pairs at the threshold reach the count; of unrelated ones, fewer than one in 100,000 does."""
+    least = nearvectors.least_collisions(0.93)
+    unrelated = nearvectors.collision_chance(0.0) * nearvectors.DIRECTIONS
+    assert least >= 3 and unrelated**least / 6 < 1e-5
+
+
 def test_equal_vectors_link_with_each_other_and_share_their_links(spark):
     one, near, far = [1.0, 0.0, 0.5], [1.0, 0.01, 0.5], [-1.0, 2.0, 0.0]
     rows = [(5, one, 1), (3, one, 1), (9, one, 1), (7, near, 1), (2, far, 1), (1, one, 2), (4, [], 1), (6, None, 1),
