@@ -108,7 +108,7 @@ def evaluate_by_month(spark: SparkSession, root: str, classifier=None, out_dir:
     rows = materialise(cleaned_rows(spark, root))
     past, later = rows.where("source = 'history'"), rows.where("source = 'holdout'")
     encoder = fit_encoder(past)
-    fitted = fit_classifier(feature_table(encoder.transform(past)), classifier or models.boosted_trees(), past.count())
+    fitted = fit_classifier(feature_table(encoder.transform(past)), classifier or models.boosted_trees())
     model = with_encoder(encoder, fitted)
     model.write().save(f"{out}/model")
     # The model has a feature named month.

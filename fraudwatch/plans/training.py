@@ -9,15 +9,13 @@ scoring needs nothing else.
 The fits of cross-validation run concurrently from a thread pool: each is a
 sequence of Spark jobs, and submitting several at once keeps the cluster busy
 while each job is small. The tuning search grows the trees of all settings and
-folds together. Training rows are repartitioned to a
-count that grows with their size, so small tables do not pay for hundreds of
-near-empty tasks in every tree level.
+folds together. Training rows are dealt over the cluster's task slots by a hash
+of their keys, see :func:`dealt_rows`.
 """
 
 from __future__ import annotations
 
 import logging
-import math
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -40,28 +38,22 @@ from fraudwatch.schema import DEFAULT_AS_OF, DEFAULT_SEED, FEATURE_COLUMNS, LABE
 from fraudwatch.session import run_dir, shared_dir
 from fraudwatch.sources.tables import tuning_grid
 
-ROWS_PER_PARTITION = 500_000
-# A fit that runs alone spreads small tables over up to this many partitions (one
-# per SMALL_PARTITION_ROWS rows), so its tree levels use several cores. The count
-# depends only on the row count, so a fit gives the same model on any cluster.
-SPREAD_PARTITIONS = 8
-SMALL_PARTITION_ROWS = 12_500
-
 SCORE_SCHEMA = "setting_id INT, fold INT, f1 DOUBLE"
 
 log = logging.getLogger(__name__)
 
 
-def sized(df: DataFrame, rows: int, spread: bool = False) -> DataFrame:
-    """Repartition to about one partition per ROWS_PER_PARTITION rows.
+def dealt_rows(rows: DataFrame) -> DataFrame:
+    """The rows in one partition per task slot, dealt and sorted by a hash of their keys.
 
-    With ``spread``, small tables get up to SPREAD_PARTITIONS partitions instead
-    of one (for fits that run alone rather than side by side).
+    MLlib draws its samples partition by partition, so that neither the number of
+    rows nor their order on arrival changes which ones a fit sees. Synthetic rows
+    have no key and go by all their values.
     """
-    parts = math.ceil(rows / ROWS_PER_PARTITION)
-    if spread:
-        parts = max(parts, min(SPREAD_PARTITIONS, math.ceil(rows / SMALL_PARTITION_ROWS)))
-    return df.repartition(max(1, parts))
+    draw = F.when(F.col("row_id").isNotNull(), F.xxhash64(*KEY)).otherwise(F.xxhash64(*rows.columns))
+    slots = rows.sparkSession.sparkContext.defaultParallelism
+    dealt = rows.withColumn("_draw", draw).repartition(slots, "_draw").sortWithinPartitions("_draw")
+    return dealt.drop("_draw")
 
 
 def materialise(df: DataFrame) -> DataFrame:
@@ -95,10 +87,10 @@ def assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="features", handleInvalid="keep")
 
 
-def fit_classifier(train: DataFrame, classifier, n_rows: int) -> PipelineModel:
+def fit_classifier(train: DataFrame, classifier) -> PipelineModel:
     """Filler, assembler and classifier fitted on the given feature rows."""
     pipeline = Pipeline(stages=[MissingValueFiller(inputCols=list(FEATURE_COLUMNS)), assembler(), classifier])
-    return pipeline.fit(sized(train, n_rows, spread=True))
+    return pipeline.fit(dealt_rows(train))
 
 
 def with_encoder(encoder: TransactionEncoderModel, fitted: PipelineModel) -> PipelineModel:
@@ -122,7 +114,7 @@ def _train_and_score(spark: SparkSession, root: str, make_classifier, job: str,
     train = prep.part("train")
     if classifier.hasParam("weightCol") and classifier.isSet("weightCol"):
         train = balanced_weights(train)
-    fitted = fit_classifier(train, classifier, prep.n_train)
+    fitted = fit_classifier(train, classifier)
     with_encoder(prep.encoder, fitted).write().overwrite().save(f"{run_dir(spark, job)}/model")
     test = prep.part("test")
     keep = [*KEY, LABEL]
@@ -198,7 +190,7 @@ def fold_data(rows_with_folds: DataFrame, fold: int, as_of: str = DEFAULT_AS_OF,
     fit_vec = materialise(asm.transform(fit_filled).select(*KEY, "features", LABEL))
     held_vec = materialise(asm.transform(filler.transform(held_feat)).select(*KEY, "features", LABEL))
     n_fit, n_held = fit_vec.count(), held_vec.count()
-    return FoldData(fold, sized(fit_vec, n_fit).cache(), sized(held_vec, n_held).cache(), n_fit, n_held)
+    return FoldData(fold, dealt_rows(fit_vec).cache(), dealt_rows(held_vec).cache(), n_fit, n_held)
 
 
 def release(folds: list[FoldData]) -> None:
@@ -390,7 +382,7 @@ def train_and_evaluate(spark: SparkSession, root: str, grid: DataFrame | None =
     # The search's many short jobs leave cores idle, which the fits of the default model use.
     with ThreadPoolExecutor(2) as pool:
         crossed = pool.submit(cross_validate, spark, root, out_dir=f"{out}/cv", folds=shared)
-        fitted = pool.submit(fit_classifier, train, models.boosted_trees(), prep.n_train)
+        fitted = pool.submit(fit_classifier, train, models.boosted_trees())
         searched = search_settings(spark, root, grid, folds=shared, progress=progress)
         fold_metrics, default = crossed.result(), fitted.result()
     release(shared)
@@ -400,7 +392,7 @@ def train_and_evaluate(spark: SparkSession, root: str, grid: DataFrame | None =
     rows = [("default", prep.n_train, prep.n_test, None, holdout_metrics(default, test))]
     tuned = default
     if best:
-        tuned = fit_classifier(train, _setting_classifier(best[0].asDict()), prep.n_train)
+        tuned = fit_classifier(train, _setting_classifier(best[0].asDict()))
         rows.append(("tuned", prep.n_train, prep.n_test, int(best[0]["setting_id"]), holdout_metrics(tuned, test)))
     with_encoder(prep.encoder, tuned).write().overwrite().save(f"{out}/model")
     importances = importance_table(spark, tuned)
@@ -454,11 +446,10 @@ def train_oversampled_boosted_trees(spark: SparkSession, root: str) -> DataFrame
     train = prep.part("train")
     filler = MissingValueFiller(inputCols=list(FEATURE_COLUMNS)).fit(train)
     balanced = materialise(oversampling.smote(_as_array(filler.transform(train))))
-    n = balanced.count()
-    vectors = balanced.select(array_to_vector("features").alias("features"), LABEL)
+    vectors = dealt_rows(balanced).select(array_to_vector("features").alias("features"), LABEL)
     # Large leaves and few features a split keep trees from telling synthetic rows by their fractions.
     trees = models.boosted_trees(feature_subset="sqrt", min_instances=100)
-    model = trees.fit(sized(vectors, n, spread=True))
+    model = trees.fit(vectors)
     fitted = PipelineModel(stages=[filler, assembler(), model])
     with_encoder(prep.encoder, fitted).write().overwrite().save(
         f"{run_dir(spark, 'train_oversampled_boosted_trees')}/model")

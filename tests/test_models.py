@@ -106,6 +106,38 @@ def test_boosted_trees_rank_held_out_fraud_well(spark, data_dir):
     assert scored.where((F.col("fraud_probability") >= 0.5) != (F.col("fraud_prediction") == 1)).count() == 0
 
 
+def test_fits_see_the_same_rows_in_the_same_places(spark):
+    """Arrival order doesn't matter, more rows move none, and rows without a key are spread too."""
+    rows = spark.range(600).select(
+        F.lit("history").alias("source"), F.when(F.col("id") < 500, F.col("id")).alias("row_id"), F.col("id").alias("amt"))
+
+    def places(df):
+        placed = training.dealt_rows(df).withColumn("part", F.spark_partition_id())
+        return [tuple(r) for r in placed.withColumn("at", F.monotonically_increasing_id()).orderBy("at").drop("at").collect()]
+
+    first = places(rows)
+    assert places(rows.repartition(5).orderBy(F.desc("amt"))) == first and len(first) == 600
+    few = places(rows.where("amt % 3 = 0"))
+    assert few == [r for r in first if r[2] % 3 == 0]
+    assert len({part for _, key, _, part in first if key is None}) > 1
+
+
+def test_fold_summary_uses_the_population_deviation(spark):
+    folds = spark.createDataFrame([(0.6, 0.6, 0.6), (0.7, 0.7, 0.7), (0.8, 0.8, 0.8)], "precision double, recall double, f1 double")
+    for row in training.summarise_folds(folds).collect():
+        assert round(row["mean"], 4) == 0.7 and round(row["std"], 4) == 0.0816
+
+
+def test_other_classifiers_rank_held_out_fraud_well(spark, data_dir):
+    from fraudwatch.operators import metrics
+
+    for job, floor in ((training.train_logistic_regression, 0.7), (training.train_linear_svm, 0.7)):
+        scored = job(spark, os.path.join(data_dir, "sf0.01"))
+        score = "margin" if "margin" in scored.columns else "fraud_probability"
+        auc = metrics.exact_auc(scored.withColumn("g", F.lit(1)), ["g"], "is_fraud", score).collect()[0]
+        assert auc["positives"] > 0 and auc["auc"] >= floor, job.__name__
+
+
 def test_search_shares_fits_and_resumes(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.001")
     columns = "setting_id int, max_depth int, learning_rate double, n_estimators int, subsample double, colsample_bytree double"
