@@ -2,7 +2,8 @@
 
 A dialogue is rendered once for each speaker: that speaker's turns become the
 assistant's, the others appear as named users, and the training mask covers only
-the assistant's words. Long dialogues are rendered in parts of bounded length.
+the assistant's words. A dialogue is rendered whole up to a stated length; longer
+ones come in parts, each of which starts with the dialogue's instructions.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
-PART_TURNS = 256
+PART_TURNS = 4096
 
 
 def escaped(text: str | Column) -> Column:
@@ -19,23 +20,32 @@ def escaped(text: str | Column) -> Column:
     return F.replace(F.coalesce(text, F.lit("")), F.lit("<|"), F.lit("< |"))
 
 
-def rotate_perspectives(turns: DataFrame, system: str = "system", part_turns: int = PART_TURNS) -> DataFrame:
+def rotate_perspectives(turns: DataFrame, system: str = "system", part_turns: int | None = PART_TURNS) -> DataFrame:
     """Render (conv_id, turn, speaker, text) once for each speaker as the assistant.
 
     Returns (conv_id, part, assistant, text, mask, turns): ``mask`` lists the
     (start, length) in code points of what the assistant says, end marker included.
-    A part holds the turns of ``part_turns`` successive turn numbers. Equal rows
+    A part holds the turns of ``part_turns`` successive turn numbers; None keeps
+    every dialogue whole, however long. Later parts begin with the ``system`` turns
+    of the first part that has some, and ``turns`` counts these too. Equal rows
     count once; turns that share a number stand in the order of speaker and text,
     null numbers first. ``system`` and null speakers are no participants: their
     turns are context in every view, and a dialogue without others gives no rows.
     """
-    part = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)).cast("bigint")
+    part = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)) if part_turns else F.lit(0)
+    part = part.cast("bigint")
     rows = turns.select("conv_id", "turn", "speaker", "text").distinct().withColumn("part", part)
     said = F.array_sort(F.collect_list(F.struct("turn", "speaker", escaped("text").alias("text"))))
     parts = rows.groupBy("conv_id", "part").agg(said.alias("said"))
+    rules = parts.select("conv_id", "part", F.filter("said", lambda t: t["speaker"] == system).alias("rules"))
+    rules = rules.where(F.size("rules") > 0).groupBy("conv_id").agg(
+        F.min("part").alias("rules_part"), F.min_by("rules", "part").alias("rules"))
     speakers = turns.where(F.col("speaker") != system).select("conv_id", F.col("speaker").alias("assistant")).distinct()
+    speakers = speakers.join(rules, speakers["conv_id"].eqNullSafe(rules["conv_id"]), "left").select(
+        speakers["conv_id"], "assistant", "rules_part", "rules")
+    said = F.when(F.col("part") > F.col("rules_part"), F.concat("rules", "said")).otherwise(F.col("said"))
     same = parts["conv_id"].eqNullSafe(speakers["conv_id"])
-    views = parts.join(speakers, same).select(parts["conv_id"], "part", "assistant", "said")
+    views = parts.join(speakers, same).select(parts["conv_id"], "part", "assistant", said.alias("said"))
 
     def head(turn: Column) -> Column:
         speaker = F.coalesce(turn["speaker"], F.lit(system))

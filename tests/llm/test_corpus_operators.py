@@ -165,6 +165,23 @@ def test_near_vectors_reach_the_recall(spark):
     assert 0.9 * near <= sum(links.values()) <= near and all(links[i] == 0 for i in (900, 901, 902, 903))
 
 
+def test_long_dialogues_are_whole_or_keep_their_instructions(spark):
+    """A made-up dialogue of 300 turns, one without a number for its dialogue, and none at all."""
+    turns = [(1, 0, "system", "Rules")] + [(1, i, ("ann", "bob")[i % 2], f"said {i}") for i in range(1, 300)]
+    turns += [(None, 1, "system", "Others"), (None, 250, "ann", "late")]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, speaker string, text string")
+    for part_turns in (None, chat.PART_TURNS):
+        whole = chat.rotate_perspectives(table, part_turns=part_turns).where("conv_id = 1").collect()
+        assert [r["turns"] for r in whole] == [300, 300]
+    cut = chat.rotate_perspectives(table, part_turns=100).orderBy("part").collect()
+    assert [r["turns"] for r in cut if r["conv_id"] == 1] == [100, 100, 101, 101, 101, 101]
+    assert all(r["text"].startswith("<|im_start|>system\nRules<|im_end|>") for r in cut if r["conv_id"] == 1)
+    said = [r["text"][m["start"] : m["start"] + m["length"]] for r in cut if r["assistant"] == "bob" for m in r["mask"]]
+    assert said == [f"said {i}<|im_end|>" for i in range(1, 300, 2)]
+    assert [r["text"].count("Others") for r in cut if r["conv_id"] is None] == [1, 1]
+    assert chat.rotate_perspectives(table.limit(0)).count() == 0
+
+
 def test_windows_along_sorted_places_equal_brute_force(spark):
     """Ties, several axes in one task, and batches of three rows."""
     draw = np.random.default_rng(4)
