@@ -55,6 +55,7 @@ JOBS = {
     "threshold_sweep": evaluation.threshold_sweep,
     "calibration_by_bin": evaluation.calibration_by_bin,
     "model_leaderboard": evaluation.model_leaderboard,
+    "compare_models": evaluation.compare_models,
     "align_predictions": evaluation.align_predictions,
     "verify_predictions": evaluation.verify_predictions,
     "build_features": features.build_features,

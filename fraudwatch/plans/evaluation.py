@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudwatch.operators import metrics
+from fraudwatch.operators import comparison, metrics
 from fraudwatch.plans.preparation import read_labelled
 from pyspark.sql import types as T
 
@@ -171,3 +171,42 @@ VERIFY_PREDICTIONS_SQL = f"""
 SELECT model_name, pairs, tp, fp, fn, tn, {_SQL_RATIOS}
 FROM (SELECT model_name, {_SQL_COUNTS} FROM ({PAIRS_SQL}) WHERE model_name = 'gbt_tuned' GROUP BY model_name)
 """
+
+
+def compare_models(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the AUC of every two saved models differs by more than chance over the holdout rows both scored."""
+    scores = _scores(spark, root)
+    return comparison.compare_areas(comparison.score_pairs(_labels(spark, root), scores), scores)
+
+
+def _sql_place(score: str) -> str:
+    """A row's place among those of the other class, equal scores counting half."""
+    equal = f"OVER (PARTITION BY model_a, model_b, {score})"
+    upto = f"OVER (PARTITION BY model_a, model_b ORDER BY {score}"
+    return (f"CASE WHEN is_fraud = 1 THEN (sum(neg) {upto}) - sum(neg) {equal} / 2) / nullif(n, 0) "
+            f"ELSE (sum(pos) {upto} DESC) - sum(pos) {equal} / 2) / nullif(m, 0) END")
+
+
+COMPARE_MODELS_SQL = f"""
+WITH p AS (SELECT DISTINCT model_name, row_id, fraud_probability AS score, is_fraud,
+                  (is_fraud = 1)::INTEGER AS pos, (is_fraud <> 1)::INTEGER AS neg
+           FROM model_scores JOIN txn_holdout USING (row_id) WHERE NOT isnan(fraud_probability)),
+both_scored AS (
+  SELECT a.model_name AS model_a, b.model_name AS model_b, a.is_fraud, a.pos, a.neg, a.score AS score_a, b.score AS score_b,
+         sum(a.pos) OVER (PARTITION BY a.model_name, b.model_name) AS m,
+         sum(a.neg) OVER (PARTITION BY a.model_name, b.model_name) AS n
+  FROM p a JOIN p b ON a.row_id = b.row_id AND a.model_name < b.model_name),
+placed AS (SELECT *, {_sql_place('score_a')} AS place_a, {_sql_place('score_b')} AS place_b FROM both_scored),
+measured AS (
+  SELECT model_a, model_b, sum(pos) AS frauds, sum(neg) AS non_frauds,
+         avg(place_a) FILTER (WHERE is_fraud = 1) AS auc_a, avg(place_b) FILTER (WHERE is_fraud = 1) AS auc_b,
+         sqrt(var_samp(place_a - place_b) FILTER (WHERE is_fraud = 1) / sum(pos)
+              + var_samp(place_a - place_b) FILTER (WHERE is_fraud <> 1) / sum(neg)) AS standard_error
+  FROM placed GROUP BY model_a, model_b),
+names AS (SELECT DISTINCT model_name FROM model_scores)
+SELECT a.model_name AS model_a, b.model_name AS model_b, coalesce(frauds, 0)::BIGINT AS frauds,
+       coalesce(non_frauds, 0)::BIGINT AS non_frauds, auc_a, auc_b, auc_a - auc_b AS difference, standard_error,
+       (auc_a - auc_b) / nullif(standard_error, 0) AS z
+FROM names a JOIN names b ON a.model_name < b.model_name
+LEFT JOIN measured ON model_a = a.model_name AND model_b = b.model_name
+"""

@@ -1,15 +1,17 @@
-"""Card history, late rows, drift and monthly evaluation against brute force on small made-up rows."""
+"""Card history, late rows, drift, monthly evaluation and model comparison against brute force on small made-up rows."""
 
 import datetime as dt
+import math
 import os
 import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
 from fraudwatch.functions.dates import parse_transaction_time
 from fraudwatch.ml import models
-from fraudwatch.operators import drift, history
+from fraudwatch.operators import comparison, drift, history
 from fraudwatch.plans import monitoring, scoring
 from fraudwatch.schema import DATA_COLUMNS, UPLOAD_FILE_COLUMNS
 from fraudwatch.sources import csv_files
@@ -123,3 +125,31 @@ def test_from_files_to_files_whatever_the_column_order(spark, data_dir, scratch)
     assert [r[0] for r in spark.read.parquet(f"{scratch}/out/skipped").collect()] == ["other.CSV"]
     with pytest.raises(FileExistsError):
         csv_files.publish_per_upload(scored, f"{scratch}/out/uploads")
+
+
+def test_models_are_compared_over_the_rows_both_scored(spark):
+    """Ties, equal models, a NaN score, a repeated row and a model that shares no rows; all made up."""
+    labels = spark.createDataFrame([(i, int(i < 3)) for i in range(8)], "row_id long, is_fraud int")
+    a = [0.9, 0.5, 0.4, 0.5, 0.1, 0.2, 0.3, 0.1]
+    b = [0.7, 0.1, 0.4, 0.5, 0.1, 0.6, 0.3, 0.1]
+    rows = [(name, i, p) for name, own in (("a", a), ("b", b), ("same", a)) for i, p in enumerate(own)]
+    rows += [("a", 3, 0.5), ("none", 99, 0.5), ("none", 1, float("nan"))]
+    scores = spark.createDataFrame(rows, "model_name string, row_id long, fraud_probability double")
+    found = {(r["model_a"], r["model_b"]): r for r in
+             comparison.compare_areas(comparison.score_pairs(labels, scores), scores).collect()}
+    assert len(found) == 6
+    same = found["a", "same"]
+    assert same["difference"] == same["standard_error"] == 0 and same["z"] is None
+    assert found["a", "none"]["frauds"] == 0 and found["a", "none"]["auc_a"] is None
+
+    def place(own, i):
+        others = [own[j] for j in range(8) if (j < 3) != (i < 3)]
+        sign = 1 if i < 3 else -1
+        return sum(0.5 if o == own[i] else float(sign * o < sign * own[i]) for o in others) / len(others)
+
+    gaps = [place(a, i) - place(b, i) for i in range(8)]
+    error = math.sqrt(statistics.variance(gaps[:3]) / 3 + statistics.variance(gaps[3:]) / 5)
+    row = found["a", "b"]
+    assert math.isclose(row["difference"], statistics.mean(gaps[:3])) and math.isclose(row["standard_error"], error)
+    assert math.isclose(row["z"], row["difference"] / error)
+    assert comparison.compare_areas(comparison.score_pairs(labels, scores.limit(0)), scores.limit(0)).count() == 0

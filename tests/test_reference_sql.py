@@ -45,6 +45,7 @@ CASES = [
     (evaluation.threshold_sweep, evaluation.THRESHOLD_SWEEP_SQL),
     (evaluation.calibration_by_bin, evaluation.CALIBRATION_BY_BIN_SQL),
     (evaluation.model_leaderboard, evaluation.MODEL_LEADERBOARD_SQL),
+    (evaluation.compare_models, evaluation.COMPARE_MODELS_SQL),
     (evaluation.align_predictions, evaluation.ALIGN_PREDICTIONS_SQL),
     (features.build_features, features.BUILD_FEATURES_SQL),
     (features.profile_features, features.PROFILE_FEATURES_SQL),
