@@ -25,9 +25,11 @@ from tokenizers import Tokenizer
 from fraudwatch.llm.common import hash_chunk, running_totals, stored
 
 WINDOW = 4096
-# Words that each Python worker remembers, and the longest of them in bytes: about 100 MB in all.
-CACHED_WORDS = 500_000
+# Words that each Python worker remembers, and the longest of them in bytes: about 30 MB in all.
+CACHED_WORDS = 150_000
 CACHED_WORD_BYTES = 48
+# Words encoded at once; the tokenizer's own results take far more memory than the ids.
+WORDS_AT_ONCE = 4096
 
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
 
@@ -60,8 +62,11 @@ class WordTokenizer:
         if len(known) + len(new) > CACHED_WORDS:
             known.clear()
             new = {word for words in split for word in words}
-        encoded = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(new, encoded))
+        words = list(new)
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            some = words[at : at + WORDS_AT_ONCE]
+            encoded = self._tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+            known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(some, encoded))
         ids = [b"".join(map(known.__getitem__, words)) for words in split]
         for word in new:
             if len(word) > CACHED_WORD_BYTES:
@@ -82,11 +87,13 @@ def token_pieces(
     names = [field.split()[0] for field in schema.split(", ")]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The worker may still hold memory that earlier tasks have freed.
+        pa.default_memory_pool().release_unused()
         encoder = WordTokenizer.load(tokenizer)
         end = np.array([end_id], "<u4").tobytes()
         for whole in batches:
-            for at in range(0, whole.num_rows, 256):
-                batch = whole.slice(at, 256)
+            for at in range(0, whole.num_rows, 64):
+                batch = whole.slice(at, 64)
                 owner, rows, kept = [], [], []
                 for i, ids in enumerate(encoder.encode(batch.column(1).to_pylist())):
                     ids += end
