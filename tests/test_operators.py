@@ -186,3 +186,11 @@ def test_approximate_auc_stays_within_its_bound(spark):
     for m in ("m", "n"):
         assert abs(approx[m]["auc"] - exact[m]) <= 0.005 * exact[m]
     assert abs(approx["m"]["auc"] - exact["m"]) < 1e-12
+
+
+def test_values_that_only_change_columns_are_a_conflict(spark):
+    """Made-up rows: the same text under first and under last, and two copies that don't conflict."""
+    rows = spark.createDataFrame([("t1", "x", None), ("t1", None, "x"), ("t2", "x", None), ("t2", "x", None)],
+                                 "trans_num string, first string, last string")
+    tagged = rows.withColumns({c: F.lit(None).cast("string") for c in DATA_COLUMNS if c not in rows.columns})
+    assert [tuple(r) for r in cleaning.duplicate_key_conflicts(tagged).collect()] == [("t1", 2, 2, ["first", "last"])]

@@ -37,3 +37,9 @@ def test_runs_are_published_by_the_data_they_are_for(spark, data_dir):
     a = store.fingerprint(spark, os.path.join(data_dir, "sf0.001"))
     assert a == store.fingerprint(spark, os.path.join(data_dir, "sf0.001"))
     assert a != store.fingerprint(spark, os.path.join(data_dir, "odd"))
+
+
+def test_only_rows_of_conflicting_numbers_are_grouped_by_version(spark, data_dir):
+    text = plan_text(preparation.duplicate_key_conflicts(spark, os.path.join(data_dir, "sf0.001")))
+    tree = text.split("\n(1) ")[0]
+    assert "HashAggregate" not in tree.split("BroadcastHashJoin LeftSemi")[1]
