@@ -96,17 +96,14 @@ def learn_profiles(labelled: DataFrame, most_texts: int = TRAINING_TEXTS) -> Lan
     return LanguageProfiles(profiles)
 
 
-def learn_cutoffs(
-    labelled: DataFrame, profiles: LanguageProfiles, most_texts: int = TRAINING_TEXTS
-) -> dict[str, float]:
+def learn_cutoffs(labelled: DataFrame, profiles: LanguageProfiles) -> dict[str, float]:
     """Per language, the distance beyond which a text is in none that the profiles know.
 
-    It lies as far above the distance of 99 % of the language's labelled texts as
+    It lies as far above the distance of 99 % of all the language's labelled texts as
     that lies above their median, so a few wrong labels do not move it. With few
-    texts it is 1: a small sample says little about how far others may be.
+    texts it is 1: they say little about how far others may be.
     """
-    sample, _ = draw_per_label(labelled, "lang", most_texts)
-    found = identify_languages(sample, profiles, name="_guess")
+    found = identify_languages(labelled.where(F.col("lang").isNotNull()), profiles, name="_guess")
     own = found.select("lang", "_guess.*").where(F.col("lang_pred") == F.col("lang"))
     spread = F.percentile_approx("distance", [0.5, 0.99]).alias("spread")
     cutoffs = dict.fromkeys(profiles.profiles, 1.0)

@@ -254,6 +254,17 @@ def test_texts_in_no_learned_language_are_dropped(spark, scratch):
     assert sorted(r["doc_id"] for r in kept.collect()) == list(range(400))
 
 
+def test_cutoffs_are_measured_on_every_labelled_text(spark):
+    """Made-up texts; those whose ids a sample of 20,000 would leave out are further from the language."""
+    left_out = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) >= 20_000 / 24_000 * 1_000_000
+    text = F.when(left_out, "stone quazi ozzul jyxa").otherwise("stone river cloud green")
+    table = spark.range(24_000).select(F.col("id").alias("doc_id"), text.alias("text"), F.lit("aa").alias("lang"))
+    profiles = langid.learn_profiles(table.where("text like '%river%'"))
+    near, far = (profiles.measure(t)[2] for t in ("stone river cloud green", "stone quazi ozzul jyxa"))
+    assert near < far < 1
+    assert langid.learn_cutoffs(table, profiles) == {"aa": min(1.0, 2 * far - near)}
+
+
 def test_rare_labels_are_learned_from_a_small_share_of_the_texts(spark):
     """Made-up words; one text in a hundred is in the rare language, and as many have the abusive word."""
     draw = random.Random(9)
