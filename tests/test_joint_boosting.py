@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fraudwatch.ml import boosting
 from fraudwatch.ml import joint_boosting as jb
 
 SETTINGS = [jb.Setting(2, 0.3, 1.0, 1.0), jb.Setting(4, 0.5, 0.7, 0.67), jb.Setting(1, 0.1, 0.5, 1.0)]
@@ -79,3 +80,12 @@ def test_one_class_gives_no_split(rows):
     negative = rows.withColumn("label", F.lit(0))
     counts = dict(jb.score_settings(negative, 1200, SETTINGS, [3]))[3]
     assert all((own == 0).all() for own in counts.values())
+
+
+def test_fits_in_tasks_of_their_own_score_as_joint_ones(rows):
+    settings = [jb.Setting(2, 0.3, 1.0, 1.0), jb.Setting(4, 0.5, 1.0, 1.0)]
+    plans = [boosting.Plan(s.max_depth, s.learning_rate) for s in settings]
+    joint = dict(jb.score_settings(rows, 1200, settings, [1, 6]))
+    alone = boosting.score_fits(rows, [0, 1], plans, [1, 6])
+    assert sorted(alone) == [1, 6]
+    assert all((alone[trees][fold] == joint[trees][fold]).all() for trees in (1, 6) for fold in (0, 1))
