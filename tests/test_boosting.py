@@ -44,3 +44,14 @@ def test_leaves_keep_the_least_number_of_rows(rows):
     model = boosting.BoostedTrees(maxIter=1, maxDepth=4, minInstancesPerNode=400).fit(rows)
     sizes = model.transform(rows).groupBy("probability").count()
     assert sizes.agg(F.min("count")).first()[0] >= 400 and sizes.count() > 1
+
+
+def test_rows_serve_several_fits():
+    draw = np.random.default_rng(5)
+    values = draw.normal(0, 1, (500, 2))
+    layout = boosting.Layout.of([np.linspace(-1, 1, 9)] * 2)
+    block = boosting.Block(layout.codes(values), (values.sum(1) > 0).astype(np.uint8), np.zeros(500, bool),
+                           np.arange(500, dtype=np.uint32), np.zeros(500, np.float32))
+    first, again = ([tree.weight.tolist() for tree, _ in boosting.grow_trees(block, layout, boosting.Plan(3, 0.3), 3)]
+                    for _ in range(2))
+    assert first == again
