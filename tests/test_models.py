@@ -151,3 +151,7 @@ def test_search_shares_fits_and_resumes(spark, data_dir, scratch):
     alone = training.search_settings(spark, root, grid.where("setting_id = 1"), folds=folds).first()
     assert alone["mean_f1"] == next(r["mean_f1"] for r in first if r["setting_id"] == 1)
     training.release(folds)
+
+
+def test_forest_keeps_the_nodes_of_its_rows():
+    assert models.random_forest().getCacheNodeIds()
